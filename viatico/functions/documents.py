@@ -8,7 +8,7 @@ An absent key is SQL NULL while an explicit JSON null is a variant null, so
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 
 def path(*keys: str) -> str:
@@ -83,3 +83,15 @@ def parse_failure(body: Column, doc: Column) -> Column:
         )
         .when(~is_object(doc), F.lit("not_object"))
     )
+
+
+def parse_once(df: DataFrame, body: str, name: str = "doc", keep: list[str] | None = None) -> DataFrame:
+    """Add ``name``, the VARIANT parse of the JSON text in ``body``, computed once per row.
+
+    The parse is produced by a generator (``explode`` of a one-element array).  A
+    filter on anything derived from the document then stays above the generator;
+    were it pushed into the scan, Catalyst would rewrite every reference to the
+    document as a fresh parse of the raw text.
+    """
+    keep = list(keep) if keep is not None else df.columns
+    return df.select(*keep, F.explode(F.array(F.try_parse_json(body))).alias(name))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from viatico.functions import documents as J
 from viatico.functions.text import strip_key
 from viatico.operators.documents import resolve_double, resolve_text, split_quarantine
+from viatico.sources.landing import spread
 from viatico.plans.schemas import (
     CATEGORIES, COSTS_KEY, COUNTRY_KEYS, POPULATION_KEYS, REGION_KEYS, TIERS,
 )
@@ -45,7 +46,7 @@ def rejection_reason(body: Column, doc: Column) -> Column:
 
 def classify_lines(lines: DataFrame, keep: list[str] = LINE_COLUMNS) -> DataFrame:
     """Every line with its parsed document ``doc`` (variant) and ``reason`` (NULL if accepted)."""
-    parsed = lines.select(*keep, "body", F.try_parse_json("body").alias("doc"))
+    parsed = J.parse_once(spread(lines), "body", keep=[*keep, "body"])
     return parsed.select(*keep, "doc", rejection_reason(F.col("body"), F.col("doc")).alias("reason"))
 
 

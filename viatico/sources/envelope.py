@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from viatico.functions import documents as J
+from viatico.sources.landing import spread
 
 ARRAY_OF_VARIANT = "array<variant>"
 
@@ -51,7 +52,7 @@ def envelope_documents(body: Column, doc: Column) -> Column:
 def parse_files(files: DataFrame, keep: list[str] = ("file_id",)) -> DataFrame:
     """Each file with ``status`` (missing / unreadable / NULL), ``error`` and its ``documents`` array."""
     keep = list(keep)
-    parsed = files.select(*keep, "body", F.try_parse_json("body").alias("doc"))
+    parsed = J.parse_once(spread(files), "body", keep=[*keep, "body"])
     body, doc = F.col("body"), F.col("doc")
     return parsed.select(
         *keep,

@@ -32,3 +32,17 @@ def aging_cells(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def population_cells(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_landing(spark, source_dir, "population_rows")
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    Parsing JSON text is CPU-bound; a scan of few large row groups would otherwise
+    parse on a handful of tasks.  A scan that already has enough partitions is left
+    alone, so large inputs are never reshuffled.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
