@@ -61,13 +61,12 @@ def stage_aging_sheet(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed ageing table keyed by ``id_pais``; no rows when a key is NULL or repeated."""
     ws = Workspace.for_sources(spark, source_dir)
     sheet = staging.aging_sheet(landing.aging_cells(spark, source_dir))
-    log.info("ageing sheet nulls: %s", sheet.profile.select("column", "nulls").collect())
     try:
         published = staging.load_sheet(sheet, ws)
     except LoadRejected as err:
         log.warning("%s", err)
         return empty_like(spark, AGING_SCHEMA)
-    log.info("%s loaded with %d rows", published.table, published.rows)
+    log.info("%s loaded with %d rows; per column %s", published.table, published.rows, published.counts)
     return spark.read.parquet(published.path)
 
 
@@ -75,13 +74,12 @@ def stage_population_sheet(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed population/cost table keyed by ``_id``; no rows when a key is NULL or repeated."""
     ws = Workspace.for_sources(spark, source_dir)
     sheet = staging.population_sheet(landing.population_cells(spark, source_dir))
-    log.info("population sheet profile: %s", sheet.profile.collect())
     try:
         published = staging.load_sheet(sheet, ws)
     except LoadRejected as err:
         log.warning("%s", err)
         return empty_like(spark, POPULATION_SCHEMA)
-    log.info("%s loaded with %d rows", published.table, published.rows)
+    log.info("%s loaded with %d rows; per column %s", published.table, published.rows, published.counts)
     return spark.read.parquet(published.path)
 
 
@@ -115,6 +113,12 @@ def quarantine_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return costs.rejected_lines(landing.cost_lines(spark, source_dir))
 
 
+def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected cost lines per collection and reason."""
+    rejected = costs.rejected_lines(landing.cost_lines(spark, source_dir))
+    return rejected.groupBy("collection", "reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def extract_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Country and price per loaded price document."""
     return ex.extract_prices(_loaded_prices(spark, source_dir))

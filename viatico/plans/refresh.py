@@ -35,8 +35,9 @@ class Sources:
 class RefreshResult:
     warehouse: Published
     funnel: integ.Funnel
-    quarantined: int
-    rejected_prices: int
+    quarantine: DataFrame        # cost lines set aside, with reason
+    rejected_prices: DataFrame   # price documents whose _id an earlier one holds
+    unreadable_files: DataFrame  # price files that are not valid JSON
 
 
 def check_integration(census_df: DataFrame, sample: int = 20) -> integ.Funnel:
@@ -80,8 +81,9 @@ def full_refresh(sources: Sources, ws: Workspace, run_ts: datetime | None = None
     return RefreshResult(
         warehouse=Published(table=table, path=location, rows=written, counts=dict(f.as_rows())),
         funnel=f,
-        quarantined=cost_stage.quarantine.count(),
-        rejected_prices=prices_load.rejected.count(),
+        quarantine=cost_stage.quarantine,
+        rejected_prices=prices_load.rejected,
+        unreadable_files=prices_load.unreadable,
     )
 
 

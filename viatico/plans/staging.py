@@ -78,18 +78,29 @@ def population_sheet(cells: DataFrame) -> TypedSheet:
     return type_sheet(cells, POPULATION_SCHEMA, POPULATION_TABLE, "_id", required=False)
 
 
-def check_key(sheet: TypedSheet, sample: int = 20) -> None:
-    """Raise :class:`LoadRejected` when a key is NULL or repeated."""
-    bad = key_violations(sheet.rows, sheet.key).limit(sample).collect()
-    if bad:
-        raise LoadRejected(sheet.table, f"NULL or repeated {sheet.key}",
-                           [(r[sheet.key], r["rows"]) for r in bad])
+def check_key(sheet: TypedSheet, sample: int = 20) -> list:
+    """Raise :class:`LoadRejected` when a key is NULL or repeated; else return the profile rows.
+
+    The key check and the NULL / cast-failure profile are computed by one job: the
+    up-to-``sample`` violating keys and the profile are two branches of a union.
+    """
+    bad = (key_violations(sheet.rows, sheet.key).limit(sample)
+           .select(F.lit("key").alias("kind"), F.col(sheet.key).cast("string").alias("column"),
+                   F.col("rows").alias("nulls"), F.lit(None).cast("bigint").alias("failures")))
+    profile = sheet.profile.select(F.lit("profile").alias("kind"), "column", "nulls", "failures")
+    result = bad.unionByName(profile).collect()
+    violations = [(r.column, r.nulls) for r in result if r.kind == "key"]
+    if violations:
+        raise LoadRejected(sheet.table, f"NULL or repeated {sheet.key}", violations)
+    return [r for r in result if r.kind == "profile"]
 
 
 def load_sheet(sheet: TypedSheet, ws: Workspace, run_id: str | None = None) -> Published:
-    """Reject a NULL or repeated key before writing; then replace the table."""
-    check_key(sheet)
-    return replace_table(sheet.rows, ws, sheet.table, run_id)
+    """Reject a NULL or repeated key before writing; then replace the table and count it."""
+    profile = check_key(sheet)
+    published = replace_table(sheet.rows, ws, sheet.table, run_id)
+    published.counts = {r.column: {"nulls": r.nulls, "failures": r.failures} for r in profile}
+    return published
 
 
 # --- price collection -----------------------------------------------------------

@@ -45,14 +45,17 @@ def current_location(spark: SparkSession, table: str) -> str | None:
     return rows[0]["data_type"] if rows else None
 
 
-def switch_table(spark: SparkSession, table: str, location: str) -> None:
-    """Point ``table`` at ``location``, creating it on first use."""
+def switch_table(spark: SparkSession, table: str, location: str, partitioned: bool = False) -> None:
+    """Point ``table`` at ``location``, creating it on first use.
+
+    A partitioned snapshot has its partitions registered after the switch.
+    """
     if spark.catalog.tableExists(table.replace("`", "")):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {table}")
     else:
         spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
-    if spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Partition Provider").count():
+    if partitioned:
         spark.sql(f"MSCK REPAIR TABLE {table}")
 
 
@@ -73,6 +76,6 @@ def replace_table(df: DataFrame, ws: Workspace, name: str, run_id: str | None =
     run_id = run_id or new_run_id()
     location = write_snapshot(df, ws, name, run_id, partition_by)
     table = ws.table(name)
-    switch_table(ws.spark, table, location)
+    switch_table(ws.spark, table, location, partitioned=bool(partition_by))
     rows = ws.spark.read.parquet(location).count()
     return Published(table=table, path=location, rows=rows)
