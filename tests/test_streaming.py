@@ -54,3 +54,36 @@ def test_latest_document_per_country(spark, scratch_dir):
     assert got == [("A", 2, 2.0), ("B", 6, 6.0)]
     batch = latest.newest_per_country(latest.accepted_documents(spark.read.parquet(path)))
     assert sorted((r.pais, r.doc_line_id) for r in batch.collect()) == [("A", 2), ("B", 6)]
+
+
+def test_refresh_on_arrival_keeps_last_good_table(spark, scratch_dir):
+    from viatico.plans.schemas import WAREHOUSE_TABLE
+    from viatico.streaming import refresh as stream_refresh
+
+    ws = Workspace(spark, scratch_dir, "viatico_test_stream_refresh")
+    cost_path, price_path = f"{scratch_dir}/costs", f"{scratch_dir}/prices"
+    price_schema = "file_id bigint, file_name string, arrived_at timestamp, body string"
+    aging = spark.createDataFrame([("1", "A", "", "", "", "", "3.5"), ("2", "B", "", "", "", "", "4.5")],
+                                  "id_pais string, nombre_pais string, capital string, continente string, "
+                                  "region string, poblacion string, tasa_de_envejecimiento string")
+    land(spark, cost_path, [line(1, "A", datetime(2026, 1, 1)), line(2, "B", datetime(2026, 1, 2))])
+    spark.createDataFrame([(1, "big_mac/1.json", datetime(2026, 1, 1), '[{"pais": "A", "precio_big_mac_usd": 2}]')],
+                          price_schema).write.mode("append").parquet(price_path)
+    cost_schema, p_schema = spark.read.parquet(cost_path).schema, spark.read.parquet(price_path).schema
+
+    def go():
+        run(stream_refresh.start(spark, cost_path, price_path, cost_schema, p_schema, aging, ws))
+
+    go()
+    table = ws.table(WAREHOUSE_TABLE)
+    assert sorted(r.pais for r in spark.table(table).collect()) == ["A"]
+    spark.createDataFrame([(2, "big_mac/2.json", datetime(2026, 1, 3), '{"paises": [{"pais": "B"}]}')],
+                          price_schema).write.mode("append").parquet(price_path)
+    go()
+    assert sorted(r.pais for r in spark.table(table).collect()) == ["A", "B"]
+    # a second document for A makes the key repeat: the refresh is refused, the table stays
+    land(spark, cost_path, [line(3, "A", datetime(2026, 1, 4))])
+    go()
+    assert sorted(r.pais for r in spark.table(table).collect()) == ["A", "B"]
+    go()
+    assert spark.table(table).count() == 2

@@ -56,21 +56,12 @@ def warehouse_rows(integrated: DataFrame, run_ts: datetime) -> DataFrame:
     return conform_schema(integrated.withColumn("ultima_actualizacion", load_stamp(run_ts)), WAREHOUSE_SCHEMA)
 
 
-def full_refresh(sources: Sources, ws: Workspace, run_ts: datetime | None = None) -> RefreshResult:
-    """Stage every source, integrate, check and publish one stamped row per country."""
-    run_ts = run_timestamp(run_ts)
-    run_id = f"{run_ts.strftime('%Y%m%dT%H%M%S')}_{new_run_id()}"
-    aging_pub = staging.load_sheet(staging.aging_sheet(sources.aging_cells), ws, run_id)
-    prices_load = staging.load_price_collection(sources.price_files, ws, run_id)
-    cost_stage = staging.stage_cost_documents(sources.cost_lines, ws, run_id)
-
-    costs = cost_stage.accepted
-    prices = extract.extract_prices(prices_load.documents)
-    aging = extract.extract_aging(ws.spark.read.parquet(aging_pub.path))
+def publish_warehouse(costs: DataFrame, prices: DataFrame, aging: DataFrame, ws: Workspace,
+                      run_ts: datetime, run_id: str) -> tuple[Published, integ.Funnel]:
+    """Check the per-country counts, then write, count and switch the warehouse snapshot."""
     census_df = integ.census(costs, prices, aging)
     f = check_integration(census_df)
     log.info("funnel %s", f.as_rows())
-
     rows = warehouse_rows(integ.integrate(costs, prices, aging), run_ts)
     location = write_snapshot(rows, ws, WAREHOUSE_TABLE, run_id)
     written = ws.spark.read.parquet(location).count()
@@ -78,8 +69,21 @@ def full_refresh(sources: Sources, ws: Workspace, run_ts: datetime | None = None
         raise LoadRejected(WAREHOUSE_TABLE, f"wrote {written} rows, expected {f.integrated}")
     table = ws.table(WAREHOUSE_TABLE)
     switch_table(ws.spark, table, location)
+    return Published(table=table, path=location, rows=written, counts=dict(f.as_rows())), f
+
+
+def full_refresh(sources: Sources, ws: Workspace, run_ts: datetime | None = None) -> RefreshResult:
+    """Stage every source, integrate, check and publish one stamped row per country."""
+    run_ts = run_timestamp(run_ts)
+    run_id = f"{run_ts.strftime('%Y%m%dT%H%M%S')}_{new_run_id()}"
+    aging_pub = staging.load_sheet(staging.aging_sheet(sources.aging_cells), ws, run_id)
+    prices_load = staging.load_price_collection(sources.price_files, ws, run_id)
+    cost_stage = staging.stage_cost_documents(sources.cost_lines, ws, run_id)
+    published, f = publish_warehouse(
+        cost_stage.accepted, extract.extract_prices(prices_load.documents),
+        extract.extract_aging(ws.spark.read.parquet(aging_pub.path)), ws, run_ts, run_id)
     return RefreshResult(
-        warehouse=Published(table=table, path=location, rows=written, counts=dict(f.as_rows())),
+        warehouse=published,
         funnel=f,
         quarantine=cost_stage.quarantine,
         rejected_prices=prices_load.rejected,

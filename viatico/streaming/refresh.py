@@ -1,13 +1,17 @@
 """Keep the warehouse current as cost lines and price files arrive.
 
 Cost lines and price files are read as file streams and unioned into one arrival
-stream.  Each micro-batch appends what arrived to the received-input table and then
-republishes the warehouse with a full refresh over everything received so far plus
-the ageing sheet, read whole.  A micro-batch replayed after a failure may append its
-rows again; the received table is de-duplicated on (source, id) when read, so the
-replay changes nothing.  A refresh that fails its checks is logged and the last good
-warehouse stays published; the stream keeps running.  Micro-batches only run when
-new files arrived, so the warehouse is only republished on new input.
+stream.  Each micro-batch parses only what it brought: cost lines are classified and
+flattened into the received-costs table (accepted and quarantined, partitioned by
+outcome and collection), price files are unwrapped into the received-documents
+table.  The warehouse is then republished from everything received so far plus the
+ageing sheet, read whole, without parsing any earlier text again.
+
+A micro-batch replayed after a failure may append its rows twice; the received
+tables are read once per key (``doc_line_id``; ``file_id, position``), so a replay
+changes nothing.  A refresh that fails its checks is logged and the last good
+warehouse stays published while the stream keeps running.  Micro-batches only run
+when new files arrived, so the warehouse is only republished on new input.
 """
 
 from __future__ import annotations
@@ -17,14 +21,18 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from viatico.plans import refresh
+from viatico.functions.columns import run_timestamp
+from viatico.plans import costs, extract, refresh, staging
+from viatico.plans.staging import STAGED_COST_COLUMNS
 from viatico.session import Workspace
-from viatico.sinks.snapshots import LoadRejected
+from viatico.sinks.collections import first_per_id
+from viatico.sinks.snapshots import LoadRejected, new_run_id
+from viatico.sources.envelope import scan_envelopes
 
 log = logging.getLogger(__name__)
 
-RECEIVED = "received"
-ARRIVAL_COLUMNS = ["source", "id", "collection", "file_name", "line_no", "arrived_at", "body"]
+RECEIVED_COSTS = "received_costs"
+RECEIVED_PRICES = "received_price_documents"
 
 
 def as_arrivals(cost_lines: DataFrame, price_files: DataFrame) -> DataFrame:
@@ -37,14 +45,33 @@ def as_arrivals(cost_lines: DataFrame, price_files: DataFrame) -> DataFrame:
     return c.unionByName(p)
 
 
-def received_sources(spark: SparkSession, ws: Workspace, aging_cells: DataFrame) -> refresh.Sources:
-    """Everything received so far, once per (source, id), as refresh inputs."""
-    received = spark.read.parquet(ws.path(RECEIVED)).dropDuplicates(["source", "id"])
-    cost_lines = received.where(F.col("source") == "cost").select(
+def receive(batch: DataFrame, ws: Workspace) -> None:
+    """Parse one micro-batch and append it to the received tables."""
+    cost_lines = batch.where(F.col("source") == "cost").select(
         F.col("id").alias("doc_line_id"), "collection", "file_name", "line_no", "arrived_at", "body")
-    price_files = received.where(F.col("source") == "price").select(
-        F.col("id").alias("file_id"), "file_name", "arrived_at", "body")
-    return refresh.Sources(cost_lines=cost_lines, price_files=price_files, aging_cells=aging_cells)
+    price_files = batch.where(F.col("source") == "price").select(F.col("id").alias("file_id"), "body")
+    (costs.staged_cost_lines(cost_lines).write.mode("append")
+     .partitionBy("outcome", "collection").parquet(ws.path(RECEIVED_COSTS)))
+    scan_envelopes(price_files).write.mode("append").parquet(ws.path(RECEIVED_PRICES))
+
+
+def received_inputs(spark: SparkSession, ws: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Accepted cost documents and loaded price documents received so far, once per key."""
+    received = spark.read.parquet(ws.path(RECEIVED_COSTS)).dropDuplicates(["doc_line_id"])
+    accepted = received.where(F.col("outcome") == "accepted").select(*STAGED_COST_COLUMNS)
+    docs = spark.read.parquet(ws.path(RECEIVED_PRICES)).dropDuplicates(["file_id", "position"])
+    loaded = first_per_id(docs, order=["file_id", "position"]).where(F.col("status") == "loaded")
+    return accepted, loaded.select("file_id", "position", "doc")
+
+
+def republish(spark: SparkSession, ws: Workspace, aging_cells: DataFrame, run_ts: datetime):
+    """Full refresh over the received tables and the whole ageing sheet."""
+    run_ts = run_timestamp(run_ts)
+    run_id = f"{run_ts.strftime('%Y%m%dT%H%M%S')}_{new_run_id()}"
+    aging_pub = staging.load_sheet(staging.aging_sheet(aging_cells), ws, run_id)
+    accepted, loaded = received_inputs(spark, ws)
+    return refresh.publish_warehouse(accepted, extract.extract_prices(loaded),
+                                     extract.extract_aging(spark.read.parquet(aging_pub.path)), ws, run_ts, run_id)
 
 
 def start(spark: SparkSession, cost_landing: str, price_landing: str, cost_schema: T.StructType,
@@ -59,17 +86,20 @@ def start(spark: SparkSession, cost_landing: str, price_landing: str, cost_schem
 
     arrivals = as_arrivals(read(cost_landing, cost_schema), read(price_landing, price_schema))
 
-    def republish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(ws.path(RECEIVED))
-        run_ts = datetime.now(timezone.utc)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            receive(batch, ws)
+        finally:
+            batch.unpersist()
         try:
-            result = refresh.full_refresh(received_sources(spark, ws, aging_cells), ws, run_ts)
-            log.info("batch %d republished %d rows", batch_id, result.warehouse.rows)
+            published, _ = republish(spark, ws, aging_cells, datetime.now(timezone.utc))
+            log.info("batch %d republished %d rows", batch_id, published.rows)
         except LoadRejected as err:
             log.warning("batch %d: %s; the last good warehouse stays published", batch_id, err)
 
     return (arrivals.writeStream
             .option("checkpointLocation", ws.path("checkpoints", "refresh_on_arrival"))
-            .foreachBatch(republish)
+            .foreachBatch(on_batch)
             .trigger(**(trigger or {"availableNow": True}))
             .start())
