@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 from viatico.functions.columns import (
     MISSING_TOKENS, convert, missing_to_null, normalize_headers,
 )
-from viatico.operators.quality import key_violations, null_profile
+from viatico.operators.quality import key_violations
 from viatico.plans import costs
 from viatico.plans.schemas import AGING_SCHEMA, AGING_TABLE, POPULATION_SCHEMA, POPULATION_TABLE, PRICE_COLLECTION
 from viatico.session import Workspace
@@ -21,7 +21,7 @@ from viatico.sinks.collections import first_per_id
 from viatico.sinks.snapshots import (
     LoadRejected, Published, new_run_id, replace_table, switch_table, write_snapshot,
 )
-from viatico.sources.envelope import parse_files
+from viatico.sources.envelope import parse_files, scan_envelopes
 
 
 @dataclass
@@ -110,7 +110,6 @@ def price_documents(files: DataFrame) -> DataFrame:
 
     Columns: file_id, position, doc (variant), status.
     """
-    from viatico.sources.envelope import scan_envelopes
     docs = scan_envelopes(files, keep=["file_id"])
     return first_per_id(docs, order=["file_id", "position"])
 
