@@ -118,3 +118,26 @@ def test_cheapest_destinations_brief_nulls_first(spark, data_dir):
     expected = [(r["pais"], brute.r2(brute.total(r, "bajo"))) for r in wh[:12]]
     got = [(r.pais, r.costo_diario_minimo_usd) for r in jobs.cheapest_destinations_brief(spark, data_dir).collect()]
     assert got == expected
+
+
+def test_name_variant_matches(spark, data_dir):
+    from viatico.functions.text import fold_text
+    costs = {d["pais"] for d in brute.cost_lines(data_dir) if d["reason"] is None and d["pais"]}
+    others = {
+        "prices": {p["pais"] for p in brute.price_rows(data_dir) if p["reason"] is None},
+        "aging": {a["nombre_pais"].strip() for a in brute.aging_rows(data_dir)
+                  if a["nombre_pais"] is not None and a["nombre_pais"].strip()},
+    }
+    by_fold = {}
+    for src, names in others.items():
+        for b in names:
+            by_fold.setdefault(fold_text(b), []).append((src, b))
+    expected = sorted((src, a, b) for a in costs for src, b in by_fold.get(fold_text(a), []) if a != b)
+    got = sorted(tuple(r) for r in jobs.name_variant_matches(spark, data_dir).collect())
+    assert got == expected and expected
+
+
+def test_fold_handles_composed_and_decomposed_forms(spark):
+    df = spark.createDataFrame([("Perú",), ("Perú",), ("ÅNGSTRÖM",), (None,)], "s string")
+    from viatico.functions.text import fold_name
+    assert [r.f for r in df.select(fold_name("s").alias("f")).collect()] == ["peru", "peru", "angstrom", None]

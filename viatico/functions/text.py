@@ -32,7 +32,20 @@ def fold_text(s: str | None) -> str | None:
     return "".join(ch for ch in decomposed if unicodedata.category(ch) != "Mn").lower()
 
 
-@F.pandas_udf(T.StringType())
-def fold_name(names: pd.Series) -> pd.Series:
-    """Vectorised :func:`fold_text`; Spark has no built-in Unicode normalisation."""
-    return names.map(fold_text, na_action="ignore")
+def fold_name(names: Column | str) -> Column:
+    """Vectorised :func:`fold_text` as an Arrow UDF; Spark has no built-in Unicode normalisation.
+
+    The function is built at call time and imports only the standard library, so it
+    is shipped to executors with the task and needs no copy of this package there.
+    """
+    names = F.col(names) if isinstance(names, str) else names
+
+    def fold(values: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        def one(s):
+            return "".join(ch for ch in ud.normalize("NFD", s) if ud.category(ch) != "Mn").lower()
+
+        return values.map(one, na_action="ignore")
+
+    return F.pandas_udf(fold, T.StringType())(names)
