@@ -26,6 +26,7 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 def byte_classes(separators: bytes, fold_case: bool = False) -> np.ndarray:
     """For each byte 0 if it separates words, else the byte itself (A-Z as a-z if asked)."""
     table = np.arange(256, dtype=np.uint8)
+    table[0] = 255  # a byte that no UTF-8 text has
     if fold_case:
         table[65:91] += 32
     table[list(separators)] = 0
@@ -33,7 +34,7 @@ def byte_classes(separators: bytes, fold_case: bool = False) -> np.ndarray:
 
 
 # Words between white space, and words of letters, digits and any non-ASCII character.
-SPACED = byte_classes(b"\x00\x20\t\n\x0b\x0c\r")
+SPACED = byte_classes(b"\x20\t\n\x0b\x0c\r")
 FOLDED = byte_classes(bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]),
                       fold_case=True)
 
@@ -141,6 +142,11 @@ def run_hashes(values: np.ndarray, codes: np.ndarray, starts: np.ndarray, ends:
     return out
 
 
+def per_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sums of values between consecutive bounds."""
+    return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[bounds])
+
+
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every run of ``size`` words within one text, and the index of its first word."""
     n = len(words.starts) - size + 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viatico.llm import packing, sharding, storage, token_shards
+from viatico.llm import decontamination, line_rules, packing, sharding, storage, token_shards
 from viatico.llm.tokens import tokenizer_path
 
 
@@ -34,3 +34,18 @@ def balanced_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     return sharding.assign(documents(spark, source_dir), shards=40).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of each document that lie in ten-word passages of the benchmark items."""
+    found = decontamination.find_passages(documents(spark, source_dir),
+                                          spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (hit > 0).alias("contaminated"))
+
+
+def line_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality measures of each document and the verdict of the line rules."""
+    return line_rules.judge(documents(spark, source_dir))

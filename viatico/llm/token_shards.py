@@ -34,7 +34,7 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, ids: np.ndarray) -> "WaveletMatrix":
-        levels = int(ids.max()).bit_length() if len(ids) else 0
+        levels = max(1, int(ids.max(initial=0)).bit_length())
         width = -(-len(ids) // (8 * _BLOCK)) * _BLOCK
         planes, zeros = np.zeros((levels, width), np.uint8), np.zeros(levels, np.int64)
         order = ids.astype(np.uint16 if levels <= 16 else np.uint32)
@@ -135,8 +135,8 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, shard_
     """Encode every text and write the ids, in ascending doc_id order, as a table of shards.
 
     ``docs`` has doc_id and text; other columns are ignored.  ``end_id`` follows each
-    document; a null text counts as empty.  Documents are never cut: a shard ends with
-    the one that brings it to ``shard_tokens``.  Rows that repeat a doc_id are each
+    document; a null text counts as empty.  Documents are never cut: a shard closes
+    once it holds ``shard_tokens`` ids or more.  Rows that repeat a doc_id are each
     kept, side by side, ordered by text.  No rows give an empty table.
     """
 
@@ -153,7 +153,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, shard_
                 "part": part, "shard": shard, "n_tokens": made.n, "doc_ids": doc_ids, "doc_tokens": counts,
                 "zeros": made.zeros.tolist(), "planes": made.planes.tobytes()}], schema)
 
-        for rows, texts in arrays.chunks(batches):
+        for rows, texts in arrays.chunks(batches, limit=min(shard_tokens, arrays.CHUNK_BYTES)):
             ids, n = encoder(tokenizer).encode(texts, end_id)
             held.append(ids)
             doc_ids += rows.column(0).to_pylist()
