@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viatico.llm import decontamination, line_rules, packing, sharding, storage, token_shards
+from viatico.llm import (decontamination, language, line_rules, near_duplicates, packing, resampling,
+                         sharding, storage, token_shards)
 from viatico.llm.tokens import tokenizer_path
 
 
@@ -49,3 +50,28 @@ def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def line_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality measures of each document and the verdict of the line rules."""
     return line_rules.judge(documents(spark, source_dir))
+
+
+def languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of each document, learned from three quarters of the labelled ones."""
+    docs = documents(spark, source_dir)
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    found = language.identify(docs, language.learn(docs.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def target_like(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Resample the corpus towards its documents labelled good and not toxic.
+
+    As many documents are kept, in proportion, as the labels call good.
+    """
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet")
+    good = F.col("quality") == 1
+    share = labels.agg(F.avg(good.cast("double"))).first()[0]
+    target = labels.filter(good & (F.coalesce("toxic", F.lit(0)) == 0))
+    return resampling.resample(documents(spark, source_dir), target, 1.0 if share is None else share)
+
+
+def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Class of near duplicates of each document: five-word shingles, similarity 0.8 or more."""
+    return near_duplicates.classify(documents(spark, source_dir))
