@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viatico.llm import (decontamination, language, line_rules, near_duplicates, packing, resampling,
-                         sharding, storage, token_shards)
+from viatico.llm import (decontamination, language, licenses, line_rules, near_duplicates, packing, resampling,
+                         secrets, sharding, storage, token_shards)
 from viatico.llm.tokens import tokenizer_path
 
 
@@ -75,3 +75,29 @@ def target_like(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Class of near duplicates of each document: five-word shingles, similarity 0.8 or more."""
     return near_duplicates.classify(documents(spark, source_dir))
+
+
+def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secrets in each document, counted by kind and listed with their places."""
+    found = secrets.scan(documents(spark, source_dir), secrets.vocabulary_path())
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    by_form = F.filter("spans", lambda x: x["kind"] != "random")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(by_form), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licenses that each document names, and where."""
+    found = licenses.detect(documents(spark, source_dir))
+    base = F.transform("phrases", lambda x: x["label"])
+    labels = F.array_union(base, F.transform("detections", lambda x: x["label"]))
+    sure = F.greatest(F.coalesce(F.array_max(F.transform("detections", lambda x: x["sure"])), F.lit(0.0)),
+                      F.when(F.size("phrases") > 0, 0.5).otherwise(0.0))
+    return found.select(
+        "doc_id", "n_words",
+        F.aggregate("phrases", F.lit(0).cast("long"), lambda total, x: total + x["places"]).alias("n_base"),
+        F.array_min(F.transform("phrases", lambda x: x["first"])).cast("long").alias("first_word"),
+        F.array_max(F.transform("phrases", lambda x: x["last"])).cast("long").alias("last_word"),
+        F.array_join(F.array_sort(base), ",").alias("base_labels"),
+        F.array_join(F.array_sort(labels), ",").alias("labels"), sure.alias("score"))
