@@ -84,7 +84,7 @@ def learn(docs: DataFrame, sample_per_language: int = 4000) -> Model:
     text; rows without text or lang teach nothing.  Without any, the model knows no language.
     """
     labelled = docs.select("text", F.col("lang").cast("string")).filter("text is not null and lang is not null")
-    counts = sorted(((n, lang) for lang, n in labelled.groupBy("lang").count().collect()), reverse=True)
+    counts = sorted(((n, lang) for lang, n in labelled.groupBy("lang").count().collect()), key=lambda x: (-x[0], x[1]))
     languages = [lang for _, lang in counts]
     if not languages:
         return Model([], np.zeros((_BUCKETS, 0), np.float32), np.zeros((len(_NAMES), 0), bool))
@@ -121,8 +121,9 @@ def best_labels(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.nda
     """The labels with the highest sum of scores less the penalties, for each text's words.
 
     ``first`` holds where each text's words begin, and their number.  One label is best
-    throughout where no other one gains more than a penalty on any stretch; only the other
-    texts are searched, all of them one word at a time.
+    throughout where no other one gains more than half a penalty on any stretch, since
+    each stretch ends in a switch that it shares with one more at most.  Only the other
+    texts are searched, all of them together, word by word.
     """
     labels = np.zeros(len(scores), np.int64)
     mixed = []
@@ -132,7 +133,7 @@ def best_labels(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.nda
             labels[a:b] = best = int(part.sum(axis=0, dtype=np.float64).argmax())
             gains = np.cumsum(part - part[:, best:best + 1], axis=0, dtype=np.float64)
             lowest = np.minimum(np.minimum.accumulate(gains, axis=0), 0)
-            if (gains[1:] - lowest[:-1]).max(initial=0) > penalty or gains[0].max() > penalty:
+            if (gains[1:] - lowest[:-1]).max(initial=0) > penalty / 2 or gains[0].max() > penalty / 2:
                 mixed.append((b - a, a))
     if not mixed:
         return labels
