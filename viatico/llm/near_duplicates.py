@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viatico.llm import arrays, storage
+from viatico.llm.bitmap import mark
 from viatico.llm.components import components
 
 _BUCKETS = 1 << 18
@@ -180,8 +181,7 @@ def classify(docs: DataFrame, similarity: float = 0.8, size: int = 5, bands: int
         members.join(chosen, "band").select("doc_id", F.explode(F.array("low", "high")).alias("other"))
         .filter("doc_id != other").select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b"))
         .distinct(), "candidates")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = storage.materialize(docs.join(ids, "doc_id", "left_semi"), "candidate_texts")
+    texts = mark(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), "paired").filter("paired")
     links = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
              .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
              .mapInArrow(_similarity(shared, size, similarity), "a long, b long"))
@@ -199,6 +199,10 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     Of rows that repeat a doc_id one stays.  Takes the options of ``classify``.
     """
     classes = storage.materialize(classify(docs, **options), "classes")
-    out = docs.join(classes.filter("class_id != doc_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    repeats = classes.filter("class_id != doc_id").select("doc_id").distinct()
+    flag = "_".join(["repeat", *docs.columns])  # no column of the documents
+    marked = mark(docs, repeats, flag)
+    out = marked.filter(~F.col(flag)).union(marked.filter(F.col(flag)).join(repeats, "doc_id", "left_anti")
+                                            .select(marked.columns)).drop(flag)
     repeated = classes.filter("class_id = doc_id").groupBy("doc_id").count().filter("count > 1")
-    return (out if repeated.isEmpty() else out.dropDuplicates(["doc_id"])).select(docs.columns)
+    return out if repeated.isEmpty() else out.dropDuplicates(["doc_id"])
