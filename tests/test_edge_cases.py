@@ -33,11 +33,13 @@ def test_rejection_reasons_in_order(spark):
         f'{{"pais": "A", "{COSTS}": null}}', f'{{"pais": "A", "{COSTS}": 5}}',
         f'{{"pais": "A", "{COSTS}": {{"comida": 5}}}}', f'{{"pais": "A", "{COSTS}": {{"hospedaje": null}}}}',
         "[{\"k\": 1, \"k\": 2}]", "{}", '{"pais": "A"}',
+        '{"pais": "A"} xyz', '{"pais": "A"}{"pais": "B"}', "{'pais': 'A'}", '{"pais": "A\tB"}', ' {"pais": "A"} ',
     ]
     assert reasons(spark, bodies) == [
         "not_json", "not_json", "not_json", "not_json", "not_object", "not_object", "not_object",
         "repeated_key", "repeated_key", "bad_country", "bad_country",
         "bad_costs", "bad_costs", "bad_category", "bad_category", "not_object", None, None,
+        "not_json", "not_json", "not_json", "not_json", None,
     ]
 
 

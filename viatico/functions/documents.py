@@ -65,19 +65,37 @@ def first_present(doc: Column, spellings: list[str], default: Column | None) ->
     return expr.otherwise(default) if default is not None else expr
 
 
+_END = "~end~"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "allowUnquotedControlChars": "false"}
+
+
+def followed(body: Column) -> Column:
+    """The text as first element of an array that a marker ends.
+
+    Spark's parsers stop after the first value; the marker comes second only if nothing
+    else follows that value.
+    """
+    return F.concat(F.lit("["), body, F.lit(f',"{_END}"]'))
+
+
+def is_strict_json(body: Column) -> Column:
+    """Whether a text is one strict JSON value, repeated keys allowed."""
+    parts = F.from_json(followed(body), "array<string>", STRICT)
+    return F.coalesce((F.size(parts) == 2) & (F.get(parts, F.lit(1)) == F.lit(_END)), F.lit(False))
+
+
 def parse_failure(body: Column, doc: Column) -> Column:
     """Why a JSON text is not a usable object, or NULL when it is one.
 
-    ``doc`` must be ``try_parse_json(body)``, which rejects anything but strict JSON
+    ``doc`` must come from :func:`parse_once`, which rejects anything but strict JSON
     (bare NaN, truncation, empty text) and any object that repeats a key.  The
-    fallback checks run only on rejected texts: ``get_json_object`` accepts repeated
-    keys but not invalid JSON, and ``json_object_keys`` is NULL unless the root is
-    an object.
+    fallback checks run only on rejected texts; ``json_object_keys`` is NULL unless the
+    root is an object.
     """
     return (
         F.when(
             doc.isNull(),
-            F.when(F.get_json_object(body, "$").isNull(), F.lit("not_json"))
+            F.when(~is_strict_json(body), F.lit("not_json"))
             .when(F.json_object_keys(body).isNull(), F.lit("not_object"))
             .otherwise(F.lit("repeated_key")),
         )
@@ -94,4 +112,6 @@ def parse_once(df: DataFrame, body: str, name: str = "doc", keep: list[str] | No
     document as a fresh parse of the raw text.
     """
     keep = list(keep) if keep is not None else df.columns
-    return df.select(*keep, F.explode(F.array(F.try_parse_json(body))).alias(name))
+    parsed = F.transform(F.array(F.try_parse_json(followed(F.col(body)))), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "string") == F.lit(_END), F.variant_get(v, "$[0]", "variant")))
+    return df.select(*keep, F.explode(parsed).alias(name))

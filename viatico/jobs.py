@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from viatico.operators.analytics import approx_distinct
 from viatico.operators.quality import empty_like, row_counts as count_rows
-from viatico.plans import audits, costs, extract as ex, integrate as integ, refresh, reports, staging
+from viatico.plans import audits, costs, extract as ex, integrate as integ, refresh, reports, revisions, staging
 from viatico.plans.schemas import AGING_SCHEMA, POPULATION_SCHEMA, WAREHOUSE_SCHEMA, WAREHOUSE_TABLE
 from viatico.session import Workspace
 from viatico.sinks.records import read_records, write_records
@@ -91,7 +91,7 @@ def load_price_collection(spark: SparkSession, source_dir: str) -> DataFrame:
     for row in load.unreadable.collect():
         log.warning("unreadable price file %s (%s): %s", row.file_id, row.file_name, row.error)
     snapshot = load.collection.path.rsplit("/status=loaded", 1)[0]
-    return spark.read.parquet(snapshot).select("file_id", "position", "status")
+    return spark.read.schema("file_id bigint, position int, status string").parquet(snapshot)
 
 
 def stage_cost_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -190,6 +190,23 @@ def full_refresh(spark: SparkSession, source_dir: str, run_ts: datetime | None =
     return spark.read.parquet(result.warehouse.path)
 
 
+def warehouse_latest_revision(spark: SparkSession, source_dir: str, run_ts: datetime | None = None) -> DataFrame:
+    """Publish the warehouse from each country's newest cost document; no rows when a check fails."""
+    ws = Workspace.for_sources(spark, source_dir)
+    try:
+        published = refresh.latest_refresh(_sources(spark, source_dir), landing.cost_revisions(spark, source_dir), ws, run_ts)
+    except LoadRejected as err:
+        log.warning("%s; the previous %s stays published", err, WAREHOUSE_TABLE)
+        return empty_like(spark, WAREHOUSE_SCHEMA)
+    return spark.read.parquet(published.path)
+
+
+def cost_revision_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each country's accepted cost documents in order, with the daily costs that changed."""
+    return revisions.history(revisions.accepted_documents(
+        landing.cost_lines(spark, source_dir), landing.cost_revisions(spark, source_dir)))
+
+
 def warehouse_json_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish, export the warehouse as JSON records and read them back with its schema."""
     published = full_refresh(spark, source_dir)

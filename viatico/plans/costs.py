@@ -33,11 +33,7 @@ def rejection_reason(body: Column, doc: Column) -> Column:
         J.get(doc, COSTS_KEY, cat).isNotNull() & ~J.is_object(J.get(doc, COSTS_KEY, cat)) for cat in CATEGORIES
     ])
     return (
-        F.when(doc.isNull(),
-               F.when(F.get_json_object(body, "$").isNull(), F.lit("not_json"))
-               .when(F.json_object_keys(body).isNull(), F.lit("not_object"))
-               .otherwise(F.lit("repeated_key")))
-        .when(~J.is_object(doc), F.lit("not_object"))
+        F.when(J.parse_failure(body, doc).isNotNull(), J.parse_failure(body, doc))
         .when(country.isNotNull() & ~J.is_string(country), F.lit("bad_country"))
         .when(costs.isNotNull() & ~J.is_object(costs), F.lit("bad_costs"))
         .when(bad_category, F.lit("bad_category"))

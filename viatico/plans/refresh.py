@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, functions as F
 
 from viatico.functions.columns import conform_schema, load_stamp, run_timestamp
-from viatico.plans import extract, integrate as integ, staging
+from viatico.plans import costs as lines, extract, integrate as integ, revisions, staging
 from viatico.plans.schemas import WAREHOUSE_SCHEMA, WAREHOUSE_TABLE
 from viatico.session import Workspace
 from viatico.sinks.snapshots import LoadRejected, Published, new_run_id, switch_table, write_snapshot
@@ -68,7 +68,7 @@ def publish_warehouse(costs: DataFrame, prices: DataFrame, aging: DataFrame, ws:
     if written != f.integrated:
         raise LoadRejected(WAREHOUSE_TABLE, f"wrote {written} rows, expected {f.integrated}")
     table = ws.table(WAREHOUSE_TABLE)
-    switch_table(ws.spark, table, location)
+    switch_table(ws.spark, table, location, rows.schema)
     return Published(table=table, path=location, rows=written, counts=dict(f.as_rows())), f
 
 
@@ -91,6 +91,24 @@ def full_refresh(sources: Sources, ws: Workspace, run_ts: datetime | None = None
     )
 
 
+def latest_refresh(sources: Sources, cost_revisions: DataFrame, ws: Workspace,
+                   run_ts: datetime | None = None) -> Published:
+    """Publish the warehouse from the newest accepted cost document of each country.
+
+    Countries with several documents are published once instead of failing the key check.
+    Rejected lines of both tables are kept under ``quarantine`` with their reasons.
+    """
+    run_ts = run_timestamp(run_ts)
+    run_id = f"{run_ts.strftime('%Y%m%dT%H%M%S')}_{new_run_id()}"
+    aging_pub = staging.load_sheet(staging.aging_sheet(sources.aging_cells), ws, run_id)
+    prices = staging.load_price_collection(sources.price_files, ws, run_id)
+    write_snapshot(lines.rejected_lines(sources.cost_lines.unionByName(cost_revisions)), ws, "cost_quarantine", run_id)
+    write_snapshot(extract.price_rejects(prices.documents), ws, "price_quarantine", run_id)
+    newest = revisions.newest(revisions.accepted_documents(sources.cost_lines, cost_revisions))
+    return publish_warehouse(newest, extract.extract_prices(prices.documents),
+                             extract.extract_aging(ws.spark.read.parquet(aging_pub.path)), ws, run_ts, run_id)[0]
+
+
 def checked_warehouse(sources: Sources, run_ts: datetime | None = None) -> DataFrame:
     """The rows a refresh would publish, computed without writing anything.
 

@@ -134,13 +134,13 @@ def load_price_collection(files: DataFrame, ws: Workspace, run_id: str | None =
     location = write_snapshot(docs, ws, PRICE_COLLECTION, run_id, partition_by=["status"])
     loaded_path = f"{location}/status=loaded"
     spark = ws.spark
-    everything = spark.read.parquet(location)
+    everything = spark.read.schema(docs.schema).parquet(location)
+    stored = docs.drop("status").schema
     if everything.where(F.col("status") == "loaded").isEmpty():
-        loaded = spark.createDataFrame([], docs.drop("status").schema)
-        loaded.write.mode("errorifexists").parquet(loaded_path)
+        spark.createDataFrame([], stored).write.mode("errorifexists").parquet(loaded_path)
     table = ws.table(PRICE_COLLECTION)
-    switch_table(spark, table, loaded_path)
-    documents = spark.read.parquet(loaded_path)
+    switch_table(spark, table, loaded_path, stored)
+    documents = spark.read.schema(stored).parquet(loaded_path)
     parsed = parse_files(files, keep=["file_id", "file_name"])
     unreadable = parsed.where(F.col("status") == "unreadable").select("file_id", "file_name", "error")
     return PriceLoad(collection=Published(table=table, path=loaded_path, rows=documents.count()),
@@ -170,7 +170,7 @@ def stage_cost_documents(lines: DataFrame, ws: Workspace, run_id: str | None = N
     """
     staged = costs.staged_cost_lines(lines)
     published = replace_table(staged, ws, "cost_lines", run_id, partition_by=["outcome", "collection"])
-    snapshot = ws.spark.read.parquet(published.path)
+    snapshot = ws.spark.read.schema(staged.schema).parquet(published.path)
     accepted = snapshot.where(F.col("outcome") == "accepted").select(*STAGED_COST_COLUMNS)
     quarantine = snapshot.where(F.col("outcome") == "rejected").select(
         "doc_line_id", "collection", "file_name", "reason")

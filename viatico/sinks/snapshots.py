@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from viatico.session import Workspace
 
@@ -45,8 +45,9 @@ def current_location(spark: SparkSession, table: str) -> str | None:
     return rows[0]["data_type"] if rows else None
 
 
-def switch_table(spark: SparkSession, table: str, location: str, partitioned: bool = False) -> None:
-    """Point ``table`` at ``location``, creating it on first use.
+def switch_table(spark: SparkSession, table: str, location: str, schema: T.StructType,
+                 partition_by: list[str] | None = None) -> None:
+    """Point ``table`` at ``location``, creating it with ``schema`` on first use.
 
     A partitioned snapshot has its partitions registered after the switch.
     """
@@ -54,8 +55,10 @@ def switch_table(spark: SparkSession, table: str, location: str, partitioned: bo
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {table}")
     else:
-        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
-    if partitioned:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitions} LOCATION '{location}'")
+    if partition_by:
         spark.sql(f"MSCK REPAIR TABLE {table}")
 
 
@@ -76,6 +79,6 @@ def replace_table(df: DataFrame, ws: Workspace, name: str, run_id: str | None =
     run_id = run_id or new_run_id()
     location = write_snapshot(df, ws, name, run_id, partition_by)
     table = ws.table(name)
-    switch_table(ws.spark, table, location, partitioned=bool(partition_by))
-    rows = ws.spark.read.parquet(location).count()
+    switch_table(ws.spark, table, location, df.schema, partition_by)
+    rows = ws.spark.read.schema(df.schema).parquet(location).count()
     return Published(table=table, path=location, rows=rows)

@@ -7,10 +7,11 @@ A file is one row holding the whole text.  Its documents are:
   array (even an empty one); if no member is an array, the object itself;
 * a root scalar or null: nothing.
 
-Each file is parsed once into a VARIANT.  Text order of the members comes from
+Each file is parsed once into a VARIANT.  A root array that has no such form, because it is
+too large for one or an object in it repeats a key, is split first and its elements are
+parsed one by one; an element that still has none is kept as text.  Text order of the members comes from
 ``json_object_keys`` because the variant encoding sorts object keys.  A whole file
-must fit in one task, so this reader scales with the number of files; very large
-exports belong in JSON-lines form (see :mod:`viatico.sources.documents`).
+must fit in one task, so this reader scales with the number of files.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def parse_error(body: Column, doc: Column) -> Column:
     """A short description of why a present body could not be used."""
     return (F.when(body.isNull(), F.lit(None))
             .when(doc.isNull(),
-                  F.when(F.get_json_object(body, "$").isNull(), F.lit("invalid JSON text"))
+                  F.when(~J.is_strict_json(body), F.lit("invalid JSON text"))
                   .otherwise(F.lit("an object repeats a key"))))
 
 
@@ -49,17 +50,25 @@ def envelope_documents(body: Column, doc: Column) -> Column:
             .otherwise(F.array().cast(ARRAY_OF_VARIANT)))
 
 
+def split_array(body: Column) -> Column:
+    """The elements of a root array as ``array<variant>``, each parsed by itself; NULL for other texts."""
+    texts = F.when(F.startswith(F.ltrim(body), F.lit("[")) & J.is_strict_json(body),
+                   F.from_json(body, "array<string>", J.STRICT))
+    return F.transform(texts, lambda text: F.when(text.isNull(), F.parse_json(F.lit("null")))
+                       .otherwise(F.coalesce(F.try_parse_json(text), text.cast("variant"))))
+
+
 def parse_files(files: DataFrame, keep: list[str] = ("file_id",)) -> DataFrame:
     """Each file with ``status`` (missing / unreadable / NULL), ``error`` and its ``documents`` array."""
     keep = list(keep)
     parsed = J.parse_once(spread(files), "body", keep=[*keep, "body"])
     body, doc = F.col("body"), F.col("doc")
-    return parsed.select(
-        *keep,
-        file_status(body, doc).alias("status"),
-        parse_error(body, doc).alias("error"),
-        F.when(doc.isNotNull(), envelope_documents(body, doc)).alias("documents"),
-    )
+    documents = F.when(doc.isNotNull(), envelope_documents(body, doc)).otherwise(split_array(body))
+    parsed = parsed.select(*keep, file_status(body, doc).alias("status"), parse_error(body, doc).alias("error"),
+                           F.explode(F.array(documents)).alias("documents"))
+    split = F.col("documents").isNotNull()
+    return parsed.select(*keep, F.when(~split, F.col("status")).alias("status"),
+                         F.when(~split, F.col("error")).alias("error"), "documents")
 
 
 def scan_envelopes(files: DataFrame, keep: list[str] = ("file_id",)) -> DataFrame:

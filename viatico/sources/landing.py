@@ -22,6 +22,10 @@ def cost_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_landing(spark, source_dir, "cost_docs")
 
 
+def cost_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_landing(spark, source_dir, "cost_revisions")
+
+
 def price_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_landing(spark, source_dir, "bigmac_files")
 

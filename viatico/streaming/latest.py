@@ -26,7 +26,7 @@ def newest_per_country(docs: DataFrame) -> DataFrame:
     others = [c for c in docs.columns if c not in ("pais", *ORDER)]
     best = (docs.where(F.col("pais") != F.lit(""))
             .groupBy("pais").agg(F.max(F.struct(*ORDER, *others)).alias("b")))
-    return best.select("pais", *[F.col(f"b.{c}").alias(c) for c in [*ORDER, *others]])
+    return best.select("pais", *[F.col(f"b.{c}").alias(c) for c in docs.columns if c != "pais"])
 
 
 def accepted_documents(lines: DataFrame) -> DataFrame:

@@ -57,9 +57,12 @@ def receive(batch: DataFrame, ws: Workspace) -> None:
 
 def received_inputs(spark: SparkSession, ws: Workspace) -> tuple[DataFrame, DataFrame]:
     """Accepted cost documents and loaded price documents received so far, once per key."""
-    received = spark.read.parquet(ws.path(RECEIVED_COSTS)).dropDuplicates(["doc_line_id"])
+    # Either table may still be empty, with no file to take a schema from.
+    no_lines = spark.createDataFrame([], "doc_line_id bigint, collection string, file_name string, arrived_at timestamp, body string")
+    lines, prices = costs.staged_cost_lines(no_lines).schema, "file_id bigint, position int, doc variant"
+    received = spark.read.schema(lines).parquet(ws.path(RECEIVED_COSTS)).dropDuplicates(["doc_line_id"])
     accepted = received.where(F.col("outcome") == "accepted").select(*STAGED_COST_COLUMNS)
-    docs = spark.read.parquet(ws.path(RECEIVED_PRICES)).dropDuplicates(["file_id", "position"])
+    docs = spark.read.schema(prices).parquet(ws.path(RECEIVED_PRICES)).dropDuplicates(["file_id", "position"])
     loaded = first_per_id(docs, order=["file_id", "position"]).where(F.col("status") == "loaded")
     return accepted, loaded.select("file_id", "position", "doc")
 
