@@ -21,7 +21,7 @@ from viatico.plans import audits, costs, extract as ex, integrate as integ, refr
 from viatico.plans.schemas import AGING_SCHEMA, POPULATION_SCHEMA, WAREHOUSE_SCHEMA, WAREHOUSE_TABLE
 from viatico.session import Workspace
 from viatico.sinks.records import read_records, write_records
-from viatico.sinks.snapshots import LoadRejected, new_run_id
+from viatico.sinks.snapshots import LoadRejected, new_run_id, write_snapshot
 from viatico.sources import landing
 from viatico.sources.envelope import field_count, parse_files, scan_envelopes
 
@@ -88,8 +88,7 @@ def load_price_collection(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = Workspace.for_sources(spark, source_dir)
     load = staging.load_price_collection(landing.price_files(spark, source_dir), ws)
     log.info("price collection: %d documents loaded", load.collection.rows)
-    for row in load.unreadable.collect():
-        log.warning("unreadable price file %s (%s): %s", row.file_id, row.file_name, row.error)
+    log.info("unreadable price files: %s", write_snapshot(load.unreadable, ws, "unreadable_price_files", new_run_id()))
     snapshot = load.collection.path.rsplit("/status=loaded", 1)[0]
     return spark.read.schema("file_id bigint, position int, status string").parquet(snapshot)
 
@@ -275,9 +274,10 @@ def manifest_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     status = F.coalesce(F.col("status"), F.when(n == 0, F.lit("empty")).otherwise(F.lit("loaded")))
     manifest = parsed.select("file_id", "file_name", status.alias("status"), "error",
                              F.when(status == "loaded", n).otherwise(F.lit(0)).cast("bigint").alias("documents"))
-    for row in manifest.where(F.col("status") == "unreadable").collect():
-        log.warning("unreadable price file %s (%s): %s", row.file_id, row.file_name, row.error)
-    return manifest.select("file_id", "status", "documents")
+    ws = Workspace.for_sources(spark, source_dir)
+    written = write_snapshot(manifest, ws, "price_manifest", new_run_id())
+    log.info("manifest with the error of each unreadable file: %s", written)
+    return spark.read.schema(manifest.schema).parquet(written).select("file_id", "status", "documents")
 
 
 def collection_scan(spark: SparkSession, source_dir: str) -> DataFrame:
