@@ -1,7 +1,7 @@
 """Plan shape: work stays in the JVM, scans are pruned, top-k avoids a global sort."""
 
 from viatico import jobs
-from viatico.plans import integrate as integ, reports
+from viatico.plans import extract, integrate as integ, reports
 from viatico.sources import landing
 
 
@@ -10,7 +10,7 @@ def physical(df) -> str:
 
 
 def test_cost_extract_has_no_python_and_parses_once(spark, small_dir):
-    plan = physical(jobs.extract_costs(spark, small_dir))
+    plan = physical(extract.extract_costs(landing.cost_lines(spark, small_dir)))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("parseJson") == 1
 

@@ -39,21 +39,6 @@ def missing_to_null(c: Column, tokens: list[str] = MISSING_TOKENS) -> Column:
     return F.when(~c.isin(tokens), c)
 
 
-def normalize_missing(df: DataFrame, columns: list[str] | None = None,
-                      tokens: list[str] = MISSING_TOKENS) -> DataFrame:
-    """Turn missing tokens in string columns, and NaN in floating columns, into NULL."""
-    columns = columns or df.columns
-    exprs = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        if f.name in columns and isinstance(f.dataType, T.StringType):
-            c = missing_to_null(c, tokens)
-        elif f.name in columns and isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            c = F.nanvl(c, F.lit(None).cast(f.dataType))
-        exprs.append(c.alias(f.name))
-    return df.select(*exprs)
-
-
 def to_double(text: Column) -> Column:
     """A decimal or exponent-form number in text as double; anything else gives NULL."""
     return F.when(text.rlike(DECIMAL_PATTERN), F.trim(text).try_cast("double"))
@@ -75,30 +60,6 @@ def convert(text: Column, data_type: T.DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def select_mapped(df: DataFrame, mapping: dict[str, str] | list[str]) -> DataFrame:
-    """Select target columns in order from source names; an absent source is an error."""
-    if isinstance(mapping, list):
-        mapping = {c: c for c in mapping}
-    absent = [src for src in mapping.values() if src not in df.columns]
-    if absent:
-        raise ValueError(f"columns not found: {absent}; have {df.columns}")
-    return df.select(*[F.col(f"`{src}`").alias(dst) for dst, src in mapping.items()])
-
-
-def select_available(df: DataFrame, mapping: dict[str, str] | list[str]) -> DataFrame:
-    """As :func:`select_mapped`, skipping absent source columns."""
-    if isinstance(mapping, list):
-        mapping = {c: c for c in mapping}
-    return df.select(*[F.col(f"`{src}`").alias(dst) for dst, src in mapping.items() if src in df.columns])
-
-
-def rename_drop(df: DataFrame, drop: list[str] = (), rename: dict[str, str] | None = None) -> DataFrame:
-    """Drop and rename columns, ignoring names that are absent."""
-    df = df.drop(*[c for c in drop if c in df.columns])
-    rename = {k: v for k, v in (rename or {}).items() if k in df.columns}
-    return df.withColumnsRenamed(rename) if rename else df
-
-
 def drop_join_collisions(left: DataFrame, right: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """Drop non-key names that both sides carry, from both sides, before joining them."""
     shared = (set(left.columns) & set(right.columns)) - set(keys)
@@ -134,13 +95,6 @@ def round2(c: Column | str) -> Column:
     return F.round(c, 2)
 
 
-def round_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Round the named columns, or every floating column, to 2 decimals."""
-    if columns is None:
-        columns = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
-    return df.withColumns({c: round2(c) for c in columns})
-
-
 def row_total(*columns: str) -> Column:
     """Sum left to right; any NULL term makes the total NULL."""
     return reduce(lambda a, b: a + b, [F.col(c) for c in columns])

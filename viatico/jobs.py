@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from viatico.operators.analytics import approx_distinct
 from viatico.operators.quality import empty_like, row_counts as count_rows
-from viatico.plans import audits, costs, extract as ex, integrate as integ, refresh, reports, revisions, staging
-from viatico.plans.schemas import AGING_SCHEMA, POPULATION_SCHEMA, WAREHOUSE_SCHEMA, WAREHOUSE_TABLE
+from viatico.plans import (audits, costs, extract as ex, integrate as integ, ledger, refresh, repeated_keys, reports,
+                           revisions, staging)
+from viatico.plans.schemas import (AGING_SCHEMA, EXTRACT_COSTS_SCHEMA, POPULATION_SCHEMA, REVISED_WAREHOUSE_TABLE,
+                                   WAREHOUSE_SCHEMA, WAREHOUSE_TABLE)
 from viatico.session import Workspace
 from viatico.sinks.records import read_records, write_records
 from viatico.sinks.snapshots import LoadRejected, new_run_id, write_snapshot
@@ -93,23 +95,28 @@ def load_price_collection(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema("file_id bigint, position int, status string").parquet(snapshot)
 
 
+def _staged_costs(spark: SparkSession, source_dir: str) -> staging.CostStaging:
+    staged = staging.stage_cost_documents(landing.cost_lines(spark, source_dir), Workspace.for_sources(spark, source_dir))
+    rejected = staged.quarantine.count()
+    log.info("cost lines: %d accepted, %d rejected", staged.published.rows - rejected, rejected)
+    return staged
+
+
 def stage_cost_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accepted cost documents staged by collection; rejects written to the quarantine."""
-    ws = Workspace.for_sources(spark, source_dir)
-    staged = staging.stage_cost_documents(landing.cost_lines(spark, source_dir), ws)
-    return staged.accepted
+    return _staged_costs(spark, source_dir).accepted
 
 
 # --- extracts -------------------------------------------------------------------------
 
 def extract_costs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Accepted cost documents flattened to country attributes and 12 daily costs."""
-    return ex.extract_costs(landing.cost_lines(spark, source_dir))
+    """Accepted cost documents flattened to country attributes and 12 daily costs; rejects are stored."""
+    return _staged_costs(spark, source_dir).accepted.select(*EXTRACT_COSTS_SCHEMA.names)
 
 
 def quarantine_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cost lines set aside, with the first reason that applies."""
-    return costs.rejected_lines(landing.cost_lines(spark, source_dir))
+    """Cost lines set aside, with the first reason that applies, as stored in the quarantine."""
+    return _staged_costs(spark, source_dir).quarantine
 
 
 def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -119,8 +126,11 @@ def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def extract_prices(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Country and price per loaded price document."""
-    return ex.extract_prices(_loaded_prices(spark, source_dir))
+    """Country and price per loaded price document; documents without a usable country are stored."""
+    loaded = _loaded_prices(spark, source_dir)
+    stored = write_snapshot(ex.price_rejects(loaded), Workspace.for_sources(spark, source_dir), "price_quarantine", new_run_id())
+    log.info("price documents set aside: %d, in %s", spark.read.parquet(stored).count(), stored)
+    return ex.extract_prices(loaded)
 
 
 def price_doc_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -195,7 +205,7 @@ def warehouse_latest_revision(spark: SparkSession, source_dir: str, run_ts: date
     try:
         published = refresh.latest_refresh(_sources(spark, source_dir), landing.cost_revisions(spark, source_dir), ws, run_ts)
     except LoadRejected as err:
-        log.warning("%s; the previous %s stays published", err, WAREHOUSE_TABLE)
+        log.warning("%s; the previous %s stays published", err, REVISED_WAREHOUSE_TABLE)
         return empty_like(spark, WAREHOUSE_SCHEMA)
     return spark.read.parquet(published.path)
 
@@ -206,6 +216,26 @@ def cost_revision_history(spark: SparkSession, source_dir: str) -> DataFrame:
         landing.cost_lines(spark, source_dir), landing.cost_revisions(spark, source_dir)))
 
 
+def load_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of every cost line, price document and ageing row of a load, and why."""
+    return ledger.load_ledger(_sources(spark, source_dir), landing.cost_revisions(spark, source_dir),
+                              Workspace.for_sources(spark, source_dir))
+
+
+def sheet_vs_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Countries and fields on which the population sheet and the newest cost document disagree."""
+    newest = revisions.newest(revisions.accepted_documents(
+        landing.cost_lines(spark, source_dir), landing.cost_revisions(spark, source_dir)))
+    return ledger.sheet_differences(stage_population_sheet(spark, source_dir), newest)
+
+
+def price_file_repeated_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents of price files that repeat a key, as they load if the last value counts."""
+    return repeated_keys.documents_of_repeating_files(
+        landing.price_files(spark, source_dir), landing.price_resends(spark, source_dir),
+        Workspace.for_sources(spark, source_dir))
+
+
 def warehouse_json_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish, export the warehouse as JSON records and read them back with its schema."""
     published = full_refresh(spark, source_dir)
@@ -214,13 +244,34 @@ def warehouse_json_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_records(spark, location, WAREHOUSE_SCHEMA)
 
 
+INPUTS = "viatico.inputs"
+
+
 def _warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The checked warehouse rows for a report, or none when a refresh would be refused."""
-    try:
-        return refresh.checked_warehouse(_sources(spark, source_dir))
-    except LoadRejected as err:
-        log.warning("%s; report has no rows", err)
-        return empty_like(spark, WAREHOUSE_SCHEMA)
+    """The published warehouse, refreshed first unless it comes from these very input files.
+
+    When the refresh is refused this is the last good table, or no rows if there is none.
+    """
+    table = Workspace.for_sources(spark, source_dir).table(WAREHOUSE_TABLE)
+    inputs = landing.fingerprint(spark, source_dir, ["cost_docs", "bigmac_files", "aging_rows"])
+
+    def exists() -> bool:
+        return spark.catalog.tableExists(table.replace("`", ""))
+
+    if not exists() or spark.sql(f"SHOW TBLPROPERTIES {table} ('{INPUTS}')").first()["value"] != inputs:
+        if not full_refresh(spark, source_dir).isEmpty():
+            spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{INPUTS}' = '{inputs}')")
+    return spark.table(table) if exists() else empty_like(spark, WAREHOUSE_SCHEMA)
+
+
+def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The four brief reports, all from one published warehouse, as one row per report row and measure."""
+    return reports.all_brief_reports(_warehouse(spark, source_dir))
+
+
+def cost_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether burger price and lodging, ageing and entertainment, ageing and low cost rise together."""
+    return reports.relationships(_warehouse(spark, source_dir))
 
 
 def price_vs_lodging(spark: SparkSession, source_dir: str) -> DataFrame:

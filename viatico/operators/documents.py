@@ -1,9 +1,7 @@
-"""Operators over parsed documents: field resolution, flattening, quarantine, union."""
+"""Operators over parsed documents: field resolution and quarantine."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, functions as F
 
 from viatico.functions import documents as J
@@ -23,21 +21,11 @@ def resolve_double(doc: Column, spellings: list[str]) -> Column:
     return J.as_double(J.first_present(doc, spellings, None))
 
 
-def flatten_nested(doc: Column, paths: dict[str, list[str]], data_type: str = "double") -> list[Column]:
-    """One column per ``name -> key path``; an absent level or a null gives NULL."""
-    return [F.try_variant_get(doc, J.path(*keys), data_type).alias(name) for name, keys in paths.items()]
-
-
 def split_quarantine(df: DataFrame, reason: str = "reason") -> tuple[DataFrame, DataFrame]:
     """Split rows into (accepted, rejected) on whether ``reason`` is NULL."""
     return df.where(F.col(reason).isNull()), df.where(F.col(reason).isNotNull())
 
 
-def union_collections(frames: list[DataFrame]) -> DataFrame:
-    """Concatenate collections by column name, keeping duplicates."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
 def top_level_fields(body: Column, drop: list[str] = ("_id",)) -> Column:
     """Top-level keys of a JSON object in text order, without the ``drop`` keys."""
     keys = F.json_object_keys(body)

@@ -1,4 +1,4 @@
-"""Data-quality operators: counts, NULL profiles, key checks and guards."""
+"""Data-quality operators: counts, key checks, previews and field profiles."""
 
 from __future__ import annotations
 
@@ -14,15 +14,6 @@ def row_counts(spark: SparkSession, datasets: dict[str, DataFrame]) -> DataFrame
     return reduce(DataFrame.unionByName, parts)
 
 
-def null_profile(df: DataFrame, table: str | None = None) -> DataFrame:
-    """``(table, column, nulls)``: NULL count per column, computed in one pass."""
-    counts = df.agg(*[F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in df.columns])
-    stacked = counts.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").cast("bigint").alias("nulls")) for c in df.columns
-    ])).alias("p")).select("p.*")
-    return stacked.select(F.lit(table).cast("string").alias("table"), "column", "nulls")
-
-
 def key_violations(df: DataFrame, key: list[str] | str, null_is_violation: bool = True) -> DataFrame:
     """Key values held by more than one row (and NULL keys when asked), with ``rows``."""
     key = [key] if isinstance(key, str) else key
@@ -33,11 +24,6 @@ def key_violations(df: DataFrame, key: list[str] | str, null_is_violation: bool
     return grouped.where(cond)
 
 
-def require_rows(df: DataFrame) -> bool:
-    """True when the frame has at least one row; reads one row at most."""
-    return not df.isEmpty()
-
-
 def preview(df: DataFrame, n: int, order_by: list[str] | None = None) -> DataFrame:
     """First ``n`` rows; ordered by ``order_by`` when the sample must be repeatable."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)

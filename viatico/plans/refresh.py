@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from viatico.functions.columns import conform_schema, load_stamp, run_timestamp
 from viatico.plans import costs as lines, extract, integrate as integ, revisions, staging
-from viatico.plans.schemas import WAREHOUSE_SCHEMA, WAREHOUSE_TABLE
+from viatico.plans.schemas import REVISED_WAREHOUSE_TABLE, WAREHOUSE_SCHEMA, WAREHOUSE_TABLE
 from viatico.session import Workspace
 from viatico.sinks.snapshots import LoadRejected, Published, new_run_id, switch_table, write_snapshot
 
@@ -40,14 +40,19 @@ class RefreshResult:
     unreadable_files: DataFrame  # price files that are not valid JSON
 
 
-def check_integration(census_df: DataFrame, sample: int = 20) -> integ.Funnel:
-    """Funnel counts; raise :class:`LoadRejected` on an empty result or a repeated country."""
+def check_integration(census_df: DataFrame, ws: Workspace, run_id: str, sample: int = 20) -> integ.Funnel:
+    """Funnel counts; raise :class:`LoadRejected` on an empty result or a repeated country.
+
+    The error names up to ``sample`` repeated countries and the folder that lists them all.
+    """
     f = integ.funnel(census_df)
     if f.integrated == 0:
         raise LoadRejected(WAREHOUSE_TABLE, "no country is present in all three sources")
     if f.repeated_keys:
-        bad = integ.repeated_keys(census_df).orderBy(F.desc("rows"), "pais").limit(sample).collect()
-        raise LoadRejected(WAREHOUSE_TABLE, f"{f.repeated_keys} repeated pais", [(r.pais, r.rows) for r in bad])
+        listed = write_snapshot(integ.repeated_keys(census_df), ws, "repeated_countries", run_id)
+        bad = ws.spark.read.parquet(listed).orderBy(F.desc("rows"), "pais").limit(sample).collect()
+        raise LoadRejected(WAREHOUSE_TABLE, f"{f.repeated_keys} repeated pais (all in {listed})",
+                           [(r.pais, r.rows) for r in bad])
     return f
 
 
@@ -57,17 +62,17 @@ def warehouse_rows(integrated: DataFrame, run_ts: datetime) -> DataFrame:
 
 
 def publish_warehouse(costs: DataFrame, prices: DataFrame, aging: DataFrame, ws: Workspace,
-                      run_ts: datetime, run_id: str) -> tuple[Published, integ.Funnel]:
+                      run_ts: datetime, run_id: str, name: str = WAREHOUSE_TABLE) -> tuple[Published, integ.Funnel]:
     """Check the per-country counts, then write, count and switch the warehouse snapshot."""
     census_df = integ.census(costs, prices, aging)
-    f = check_integration(census_df)
+    f = check_integration(census_df, ws, run_id)
     log.info("funnel %s", f.as_rows())
     rows = warehouse_rows(integ.integrate(costs, prices, aging), run_ts)
-    location = write_snapshot(rows, ws, WAREHOUSE_TABLE, run_id)
+    location = write_snapshot(rows, ws, name, run_id)
     written = ws.spark.read.parquet(location).count()
     if written != f.integrated:
-        raise LoadRejected(WAREHOUSE_TABLE, f"wrote {written} rows, expected {f.integrated}")
-    table = ws.table(WAREHOUSE_TABLE)
+        raise LoadRejected(name, f"wrote {written} rows, expected {f.integrated}")
+    table = ws.table(name)
     switch_table(ws.spark, table, location, rows.schema)
     return Published(table=table, path=location, rows=written, counts=dict(f.as_rows())), f
 
@@ -79,6 +84,7 @@ def full_refresh(sources: Sources, ws: Workspace, run_ts: datetime | None = None
     aging_pub = staging.load_sheet(staging.aging_sheet(sources.aging_cells), ws, run_id)
     prices_load = staging.load_price_collection(sources.price_files, ws, run_id)
     cost_stage = staging.stage_cost_documents(sources.cost_lines, ws, run_id)
+    write_snapshot(extract.price_rejects(prices_load.documents), ws, "price_quarantine", run_id)
     published, f = publish_warehouse(
         cost_stage.accepted, extract.extract_prices(prices_load.documents),
         extract.extract_aging(ws.spark.read.parquet(aging_pub.path)), ws, run_ts, run_id)
@@ -95,7 +101,8 @@ def latest_refresh(sources: Sources, cost_revisions: DataFrame, ws: Workspace,
                    run_ts: datetime | None = None) -> Published:
     """Publish the warehouse from the newest accepted cost document of each country.
 
-    Countries with several documents are published once instead of failing the key check.
+    Countries with several documents are published once instead of failing the key check,
+    in a table of their own, so reports on the plain refresh are not mixed with them.
     Rejected lines of both tables are kept under ``quarantine`` with their reasons.
     """
     run_ts = run_timestamp(run_ts)
@@ -106,20 +113,5 @@ def latest_refresh(sources: Sources, cost_revisions: DataFrame, ws: Workspace,
     write_snapshot(extract.price_rejects(prices.documents), ws, "price_quarantine", run_id)
     newest = revisions.newest(revisions.accepted_documents(sources.cost_lines, cost_revisions))
     return publish_warehouse(newest, extract.extract_prices(prices.documents),
-                             extract.extract_aging(ws.spark.read.parquet(aging_pub.path)), ws, run_ts, run_id)[0]
-
-
-def checked_warehouse(sources: Sources, run_ts: datetime | None = None) -> DataFrame:
-    """The rows a refresh would publish, computed without writing anything.
-
-    Raises :class:`LoadRejected` exactly when :func:`full_refresh` would refuse to
-    publish.  Reports over fresh data use this plan directly.
-    """
-    sheet = staging.aging_sheet(sources.aging_cells)
-    staging.check_key(sheet)
-    costs = extract.extract_costs(sources.cost_lines)
-    docs = staging.price_documents(sources.price_files).where(F.col("status") == "loaded")
-    prices = extract.extract_prices(docs)
-    aging = extract.extract_aging(sheet.rows)
-    check_integration(integ.census(costs, prices, aging))
-    return warehouse_rows(integ.integrate(costs, prices, aging), run_timestamp(run_ts))
+                             extract.extract_aging(ws.spark.read.parquet(aging_pub.path)), ws, run_ts, run_id,
+                             REVISED_WAREHOUSE_TABLE)[0]

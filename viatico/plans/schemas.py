@@ -26,6 +26,7 @@ COST_COLUMNS = [f"costo_{tier}_{cat}" for cat in CATEGORIES for tier in TIERS]
 PRICE_KEY = "precio_big_mac_usd"
 
 WAREHOUSE_TABLE = "datos_integrados"
+REVISED_WAREHOUSE_TABLE = "datos_integrados_revisados"
 AGING_TABLE = "envejecimiento"
 POPULATION_TABLE = "poblacion_costos"
 PRICE_COLLECTION = "big_mac"

@@ -96,8 +96,16 @@ def check_key(sheet: TypedSheet, sample: int = 20) -> list:
 
 
 def load_sheet(sheet: TypedSheet, ws: Workspace, run_id: str | None = None) -> Published:
-    """Reject a NULL or repeated key before writing; then replace the table and count it."""
-    profile = check_key(sheet)
+    """Reject a NULL or repeated key before writing; then replace the table and count it.
+
+    All keys that a load was rejected for are written to the table's ``_bad_keys`` folder.
+    """
+    run_id = run_id or new_run_id()
+    try:
+        profile = check_key(sheet)
+    except LoadRejected as err:
+        bad = write_snapshot(key_violations(sheet.rows, sheet.key), ws, f"{sheet.table}_bad_keys", run_id)
+        raise LoadRejected(sheet.table, f"{err.reason} (all in {bad})", err.sample) from None
     published = replace_table(sheet.rows, ws, sheet.table, run_id)
     published.counts = {r.column: {"nulls": r.nulls, "failures": r.failures} for r in profile}
     return published

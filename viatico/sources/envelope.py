@@ -22,6 +22,7 @@ from viatico.functions import documents as J
 from viatico.sources.landing import spread
 
 ARRAY_OF_VARIANT = "array<variant>"
+INVALID = "invalid JSON text"
 
 
 def file_status(body: Column, doc: Column) -> Column:
@@ -33,7 +34,7 @@ def parse_error(body: Column, doc: Column) -> Column:
     """A short description of why a present body could not be used."""
     return (F.when(body.isNull(), F.lit(None))
             .when(doc.isNull(),
-                  F.when(~J.is_strict_json(body), F.lit("invalid JSON text"))
+                  F.when(~J.is_strict_json(body), F.lit(INVALID))
                   .otherwise(F.lit("an object repeats a key"))))
 
 
