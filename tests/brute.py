@@ -104,10 +104,10 @@ def flatten_cost(doc):
     return row
 
 
-def cost_lines(data_dir):
+def cost_lines(data_dir, name="cost_docs"):
     """Every cost line with reason (None when accepted) and flattened fields when accepted."""
     out = []
-    for r in table(data_dir, "cost_docs").itertuples(index=False):
+    for r in table(data_dir, name).itertuples(index=False):
         reason, doc = cost_reason(r.body)
         row = {"doc_line_id": r.doc_line_id, "collection": r.collection, "file_name": r.file_name,
                "arrived_at": r.arrived_at, "reason": reason, "body": r.body}
