@@ -5,9 +5,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from viatico.functions.columns import normalize_header, normalize_headers
+from viatico.functions.columns import drop_join_collisions, normalize_header, normalize_headers
 from viatico.functions.text import fold_text, strip_key
+from viatico.operators.quality import preview
 from viatico.plans import costs, extract, staging
+from viatico.sources.csv import read_sheets
 from viatico.sources.envelope import field_count, parse_files, scan_envelopes
 
 COSTS = "costos_diarios_estimados_en_dólares"
@@ -116,6 +118,22 @@ def test_headers_and_whitespace(spark):
     assert fold_text("Perú") == fold_text("PERU") == fold_text("Perú") == "peru"
 
 
+def test_joining_tables_that_share_names(spark):
+    left, right = spark.createDataFrame([(1, "a", 2)], "k int, x string, y int"), spark.createDataFrame([(1, "b")], "k int, x string")
+    a, b = drop_join_collisions(left, right, ["k"])
+    assert (a.columns, b.columns) == (["k", "y"], ["k"])
+    assert [r.k for r in preview(spark.createDataFrame([(3,), (1,), (2,)], "k int"), 2, ["k"]).collect()] == [1, 2]
+
+
+def test_sheets_from_csv(spark, scratch_dir):
+    for name, text in {"a": 'Id,Nombre Pais\n1,"x\ny"\n2,NA\n', "b": "id,v\n3,1.5\n"}.items():
+        with open(f"{scratch_dir}/{name}.csv", "w") as f:
+            f.write(text)
+    df = read_sheets(spark, {name: f"{scratch_dir}/{name}.csv" for name in "ab"})
+    assert df.dtypes == [("sheet", "string"), ("id", "bigint"), ("nombre_pais", "string"), ("v", "double")]
+    assert sorted(map(tuple, df.collect())) == [("a", 1, "x\ny", None), ("a", 2, None, None), ("b", 3, None, 1.5)]
+
+
 def test_sheet_typing_and_failures(spark):
     # Cells as a spreadsheet export writes them; made up for the test.
     cells = spark.createDataFrame([

@@ -87,3 +87,21 @@ def test_refresh_on_arrival_keeps_last_good_table(spark, scratch_dir):
     assert sorted(r.pais for r in spark.table(table).collect()) == ["A", "B"]
     go()
     assert spark.table(table).count() == 2
+
+
+def test_replayed_batch_changes_nothing(spark, scratch_dir):
+    from viatico.streaming import refresh as stream_refresh
+
+    ws = Workspace(spark, scratch_dir, "viatico_test_replay")
+    prices = spark.createDataFrame([(1, "p.json", datetime(2026, 1, 1), '[{"pais": "A"}, {"pais": "A"}]')],
+                                   "file_id bigint, file_name string, arrived_at timestamp, body string")
+
+    def batch(*ids):
+        lines = spark.createDataFrame([line(i, "A", datetime(2026, 1, i)) for i in ids], SCHEMA)
+        return stream_refresh.as_arrivals(lines, prices.limit(1 if 1 in ids else 0))
+
+    for batch_id, ids in [(0, (1,)), (0, (1, 2)), (1, (3,)), (1, (3,))]:
+        stream_refresh.receive(batch(*ids), ws, batch_id)
+    accepted, loaded = stream_refresh.received_inputs(spark, ws)
+    assert sorted(r.doc_line_id for r in accepted.collect()) == [1, 2, 3]
+    assert sorted((r.file_id, r.position) for r in loaded.collect()) == [(1, 0), (1, 1)]

@@ -35,12 +35,15 @@ def build_session(master: str | None = None, app_name: str = "viatico",
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for written tables and stream checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir`` when set, else the SQL warehouse
-    folder.  Both are locations every executor can reach.
+    It is the cluster's ``spark.checkpoint.dir`` when set, else the SQL warehouse folder.
+    By default the latter is a folder of the driver's machine, which other machines do not
+    see, so on a cluster one of the two must be set.
     """
     conf = spark.sparkContext.getConf()
     root = spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local") and not conf.get("spark.sql.warehouse.dir", None):
+            raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

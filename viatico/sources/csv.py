@@ -9,6 +9,8 @@ decimal number, and stays ``string`` otherwise.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from viatico.functions.columns import (
@@ -16,9 +18,13 @@ from viatico.functions.columns import (
 )
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Header CSV, UTF-8, doubled quotes and quoted newlines allowed, every cell as text."""
-    return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Header CSV, UTF-8, doubled quotes allowed, every cell as text.
+
+    With ``multi_line`` quoted cells may hold newlines, and each file is read by one task;
+    without it large files are split among tasks.
+    """
+    return (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
             .option("encoding", "UTF-8").option("inferSchema", False).csv(path))
 
 
@@ -39,8 +45,19 @@ def infer_types(df: DataFrame, tokens: list[str] = MISSING_TOKENS) -> T.StructTy
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             tokens: list[str] = MISSING_TOKENS) -> DataFrame:
+             tokens: list[str] = MISSING_TOKENS, multi_line: bool = True) -> DataFrame:
     """Read a sheet: headers normalised, missing tokens as NULL, typed by ``schema`` or inferred."""
-    text = normalize_headers(read_csv_text(spark, path))
+    text = normalize_headers(read_csv_text(spark, path, multi_line))
     text = text.select(*[missing_to_null(F.col(f"`{c}`"), tokens).alias(c) for c in text.columns])
     return conform_schema(text, schema or infer_types(text, tokens))
+
+
+def read_sheets(spark: SparkSession, paths: dict[str, str], multi_line: bool = True) -> DataFrame:
+    """Several sheets as one table, each read by :func:`read_csv`, with their name in ``sheet``.
+
+    A column that a sheet lacks is NULL there; one that is whole in a sheet and decimal in
+    another is decimal.
+    """
+    sheets = [read_csv(spark, path, multi_line=multi_line).select(F.lit(name).alias("sheet"), "*")
+              for name, path in paths.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sheets)

@@ -7,9 +7,9 @@ outcome and collection), price files are unwrapped into the received-documents
 table.  The warehouse is then republished from everything received so far plus the
 ageing sheet, read whole, without parsing any earlier text again.
 
-A micro-batch replayed after a failure may append its rows twice; the received
-tables are read once per key (``doc_line_id``; ``file_id, position``), so a replay
-changes nothing.  A refresh that fails its checks is logged and the last good
+Each attempt at a micro-batch writes to a folder of its own, and only a batch's last
+attempt is read, so a replay after a failure changes nothing and no row is shuffled to
+find repeats.  A refresh that fails its checks is logged and the last good
 warehouse stays published while the stream keeps running.  Micro-batches only run
 when new files arrived, so the warehouse is only republished on new input.
 """
@@ -17,6 +17,7 @@ when new files arrived, so the warehouse is only republished on new input.
 from __future__ import annotations
 
 import logging
+import time
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
@@ -45,24 +46,33 @@ def as_arrivals(cost_lines: DataFrame, price_files: DataFrame) -> DataFrame:
     return c.unionByName(p)
 
 
-def receive(batch: DataFrame, ws: Workspace) -> None:
-    """Parse one micro-batch and append it to the received tables."""
+def receive(batch: DataFrame, ws: Workspace, batch_id: int) -> None:
+    """Parse one micro-batch into the received tables, as a new attempt at the batch."""
+    attempt = f"batch={batch_id}/attempt={time.time_ns()}"
     cost_lines = batch.where(F.col("source") == "cost").select(
         F.col("id").alias("doc_line_id"), "collection", "file_name", "line_no", "arrived_at", "body")
     price_files = batch.where(F.col("source") == "price").select(F.col("id").alias("file_id"), "body")
-    (costs.staged_cost_lines(cost_lines).write.mode("append")
-     .partitionBy("outcome", "collection").parquet(ws.path(RECEIVED_COSTS)))
-    scan_envelopes(price_files).write.mode("append").parquet(ws.path(RECEIVED_PRICES))
+    (costs.staged_cost_lines(cost_lines).write
+     .partitionBy("outcome", "collection").parquet(ws.path(RECEIVED_COSTS, attempt)))
+    scan_envelopes(price_files).write.parquet(ws.path(RECEIVED_PRICES, attempt))
+
+
+def last_attempts(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows that the last attempt at each micro-batch wrote under ``path``."""
+    fields = T.StructType([*schema, T.StructField("batch", T.LongType()), T.StructField("attempt", T.LongType())])
+    received = spark.read.schema(fields).parquet(path)
+    last = received.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return received.join(last, ["batch", "attempt"], "left_semi").select(*schema.names)
 
 
 def received_inputs(spark: SparkSession, ws: Workspace) -> tuple[DataFrame, DataFrame]:
-    """Accepted cost documents and loaded price documents received so far, once per key."""
+    """Accepted cost documents and loaded price documents received so far."""
     # Either table may still be empty, with no file to take a schema from.
     no_lines = spark.createDataFrame([], "doc_line_id bigint, collection string, file_name string, arrived_at timestamp, body string")
-    lines, prices = costs.staged_cost_lines(no_lines).schema, "file_id bigint, position int, doc variant"
-    received = spark.read.schema(lines).parquet(ws.path(RECEIVED_COSTS)).dropDuplicates(["doc_line_id"])
+    prices = T.StructType().add("file_id", T.LongType()).add("position", T.IntegerType()).add("doc", T.VariantType())
+    received = last_attempts(spark, ws.path(RECEIVED_COSTS), costs.staged_cost_lines(no_lines).schema)
     accepted = received.where(F.col("outcome") == "accepted").select(*STAGED_COST_COLUMNS)
-    docs = spark.read.schema(prices).parquet(ws.path(RECEIVED_PRICES)).dropDuplicates(["file_id", "position"])
+    docs = last_attempts(spark, ws.path(RECEIVED_PRICES), prices)
     loaded = first_per_id(docs, order=["file_id", "position"]).where(F.col("status") == "loaded")
     return accepted, loaded.select("file_id", "position", "doc")
 
@@ -79,8 +89,12 @@ def republish(spark: SparkSession, ws: Workspace, aging_cells: DataFrame, run_ts
 
 def start(spark: SparkSession, cost_landing: str, price_landing: str, cost_schema: T.StructType,
           price_schema: T.StructType, aging_cells: DataFrame, ws: Workspace,
-          trigger: dict | None = None, max_files_per_trigger: int | None = None):
-    """Start the refresh stream; returns the running query."""
+          trigger: dict | None = None, max_files_per_trigger: int | None = None,
+          run_ts: datetime | None = None):
+    """Start the refresh stream; returns the running query.
+
+    ``run_ts`` stamps the warehouse at every trigger; without it each takes its own time.
+    """
     def read(path: str, schema: T.StructType) -> DataFrame:
         reader = spark.readStream.schema(schema)
         if max_files_per_trigger:
@@ -92,11 +106,11 @@ def start(spark: SparkSession, cost_landing: str, price_landing: str, cost_schem
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            receive(batch, ws)
+            receive(batch, ws, batch_id)
         finally:
             batch.unpersist()
         try:
-            published, _ = republish(spark, ws, aging_cells, datetime.now(timezone.utc))
+            published, _ = republish(spark, ws, aging_cells, run_ts or datetime.now(timezone.utc))
             log.info("batch %d republished %d rows", batch_id, published.rows)
         except LoadRejected as err:
             log.warning("batch %d: %s; the last good warehouse stays published", batch_id, err)
