@@ -29,7 +29,9 @@ _LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 _DIGEST = re.compile(r"[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128}"
                      r"|[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
 # Names of things: words and numbers joined by separators or capitals, and plain numbers.
-_IDENTIFIER = re.compile(r"[-_/+=]*(([A-Z]?[a-z]{2,}|[A-Z]{2,}|[A-Za-z])[0-9]{0,4}([-_/+=]+|(?=[A-Z])|$)|[0-9]+([-_/+=]+|$))+")
+# Each part has one way to match, so the time grows with the length of the string alone.
+_IDENTIFIER = re.compile(r"[-_/+=]*+((?>[A-Z]?[a-z]{2,}|[A-Z]+(?![a-z])|[A-Za-z])[0-9]{0,4}+([-_/+=]++|(?=[A-Z])|$)"
+                         r"|[0-9]++([-_/+=]++|$))++")
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 Span = tuple[int, int, str]
