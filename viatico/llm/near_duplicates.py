@@ -12,8 +12,9 @@ Word rarity comes from counts in a table of fixed size: its buckets are shared b
 of the same hash, which only evens out the weights of rare words.
 
 Large groups stay cheap.  Texts with equal words are one text from the start, and the
-members of a band's bucket are compared with two of them, chosen at random, instead of
-with each other; similar texts share several buckets, whose choices differ.
+members of a band's bucket are compared with a few of them, chosen at random, instead of
+with each other.  Buckets that then hold several classes are compared again, each turn
+with others and only across classes, until a turn finds no further link.
 """
 
 from __future__ import annotations
@@ -153,6 +154,39 @@ def _similarity(shared, size: int, least: float):
     return run
 
 
+def _relabel(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Members of buckets with the classes found for them."""
+    return (members.join(found, F.col("doc_id") == F.col("node"), "left")
+            .select("doc_id", F.coalesce("component", "class_id").alias("class_id"), "band"))
+
+
+def _mixed(members: DataFrame) -> DataFrame:
+    """Members of the buckets that hold more than one class and may have pairs not yet compared."""
+    several = members.groupBy("band").agg(F.count("*").alias("n"), F.min("class_id").alias("low"),
+                                          F.max("class_id").alias("high")).filter("n > 3 and low < high")
+    return members.join(several.select("band"), "band", "left_semi").select("doc_id", "class_id", "band")
+
+
+def _candidates(members: DataFrame, turn: int, draws: int) -> DataFrame:
+    """Pairs of each bucket's members with some of them, two a draw, that are in other classes."""
+    orders = [F.struct(F.xxhash64("doc_id", "band", F.lit(turn), F.lit(k)).alias("order"), "doc_id", "class_id")
+              for k in range(draws)]
+    chosen = (members.groupBy("band").agg(F.array(*(end(order) for order in orders for end in (F.min, F.max))).alias("chosen"),
+                                          F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+              .filter("low < high").select("band", "chosen"))
+    return (members.join(chosen, "band").select("doc_id", "class_id", F.explode("chosen").alias("other"))
+            .filter("class_id != other.class_id")
+            .select(F.greatest("doc_id", "other.doc_id").alias("a"), F.least("doc_id", "other.doc_id").alias("b")).distinct())
+
+
+def _linked(docs: DataFrame, pairs: DataFrame, shared, size: int, similarity: float) -> DataFrame:
+    """The pairs whose texts are similar enough."""
+    texts = mark(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), "paired").filter("paired")
+    return (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+            .mapInArrow(_similarity(shared, size, similarity), "a long, b long"))
+
+
 def classify(docs: DataFrame, similarity: float = 0.8, size: int = 5, bands: int = 25,
              rows_per_band: int = 5) -> DataFrame:
     """Class of near duplicates of every document: doc_id and class_id, its smallest doc_id.
@@ -173,19 +207,20 @@ def classify(docs: DataFrame, similarity: float = 0.8, size: int = 5, bands: int
     worded = signed.filter("copy_a is not null")
     first = storage.materialize(worded.groupBy(copies).agg(F.min_by(F.struct("doc_id", "bands"), "doc_id").alias("first"))
                                 .select(*copies, "first.*"), "distinct_texts")
-    members = first.select("doc_id", F.explode("bands").alias("band"))
-    order = F.struct(F.xxhash64("doc_id", "band").alias("order"), "doc_id")
-    chosen = (members.groupBy("band").agg(F.count("*").alias("n"), F.min(order)["doc_id"].alias("low"),
-                                          F.max(order)["doc_id"].alias("high")).filter("n > 1"))
-    pairs = storage.materialize(
-        members.join(chosen, "band").select("doc_id", F.explode(F.array("low", "high")).alias("other"))
-        .filter("doc_id != other").select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b"))
-        .distinct(), "candidates")
-    texts = mark(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), "paired").filter("paired")
-    links = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-             .mapInArrow(_similarity(shared, size, similarity), "a long, b long"))
+    buckets = first.select("doc_id", F.col("doc_id").alias("class_id"), F.explode("bands").alias("band"))
+    compared = storage.materialize(_candidates(buckets, 0, 1), "candidates")
+    links = storage.materialize(_linked(docs, compared, shared, size, similarity), "links")
     found = components(links)
+    mixed = storage.materialize(_mixed(_relabel(buckets, found)), "mixed_buckets")
+    turn = 1
+    while True:
+        pairs = storage.materialize(_candidates(_relabel(mixed, found), turn, 4).join(compared, ["a", "b"], "left_anti"),
+                                    "candidates")
+        more = storage.materialize(_linked(docs, pairs, shared, size, similarity), "links")
+        if more.isEmpty():
+            break
+        links, compared, turn = links.union(more), compared.union(pairs), turn + 1
+        found = components(links)
 
     classes = (first.select(*copies, F.col("doc_id").alias("first")).join(found, F.col("first") == F.col("node"), "left")
                .select(*copies, F.coalesce("component", "first").alias("class_id")))
