@@ -212,12 +212,18 @@ def identify(docs: DataFrame, model: Model, penalty: float = 12.0) -> DataFrame:
 
 
 def drop_undetermined(docs: DataFrame, model: Model) -> DataFrame:
-    """The documents, with all their columns, whose text has a word of letters."""
+    """The documents, with all their columns, whose text has a word of letters.
+
+    A model that knows no language, as after learning from unlabelled texts, drops no others.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in arrays.chunks(batches):
-            found = _identify(shared.value, texts, 12.0)[0]
-            yield rows.filter(pa.array([x != UNDETERMINED for x in found], pa.bool_()))
+            if shared.value.languages:
+                worded = [x != UNDETERMINED for x in _identify(shared.value, texts, 12.0)[0]]
+            else:
+                worded = _words(texts).counts > 0
+            yield rows.filter(pa.array(worded, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
