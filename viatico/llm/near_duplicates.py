@@ -231,7 +231,8 @@ def classify(docs: DataFrame, similarity: float = 0.8, size: int = 5, bands: int
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The documents, with all their columns, that have the smallest doc_id of their class.
 
-    Of rows that repeat a doc_id one stays.  Takes the options of ``classify``.
+    Of rows that repeat a doc_id one stays; rows without a doc_id all stay.  Takes the
+    options of ``classify``.
     """
     classes = storage.materialize(classify(docs, **options), "classes")
     repeats = classes.filter("class_id != doc_id").select("doc_id").distinct()
@@ -240,4 +241,6 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     out = marked.filter(~F.col(flag)).union(marked.filter(F.col(flag)).join(repeats, "doc_id", "left_anti")
                                             .select(marked.columns)).drop(flag)
     repeated = classes.filter("class_id = doc_id").groupBy("doc_id").count().filter("count > 1")
-    return out if repeated.isEmpty() else out.dropDuplicates(["doc_id"])
+    if repeated.filter("doc_id is not null").isEmpty():
+        return out
+    return out.filter("doc_id is not null").dropDuplicates(["doc_id"]).union(out.filter("doc_id is null"))
