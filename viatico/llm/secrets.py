@@ -32,6 +32,7 @@ _DIGEST = re.compile(r"[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-
 # Each part has one way to match, so the time grows with the length of the string alone.
 _IDENTIFIER = re.compile(r"[-_/+=]*+((?>[A-Z]?[a-z]{2,}|[A-Z]+(?![a-z])|[A-Za-z])[0-9]{0,4}+([-_/+=]++|(?=[A-Z])|$)"
                          r"|[0-9]++([-_/+=]++|$))++")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 Span = tuple[int, int, str]
@@ -51,6 +52,20 @@ def vocabulary_path(folder: str | None = None, name: str = "byte_bpe_50k.tiktoke
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _is_name(string: str, vocabulary: str, characters_per_token: float) -> bool:
+    """Whether a string is built like an identifier, of words that the tokenizer knows.
+
+    Keys of capitals or of small letters can be built like one, but hold no such words.
+    """
+    if not _IDENTIFIER.fullmatch(string):
+        return False
+    words = _WORD.findall(string)
+    if not words or words == [string]:
+        return not words
+    tokens = _vocabulary(vocabulary).encode_ordinary(" " + " ".join(words).lower())
+    return sum(map(len, words)) > characters_per_token * len(tokens)
+
+
 def find(text: str, vocabulary: str, characters_per_token: float = 2.0) -> list[Span]:
     """Spans (start, end, kind) of the secrets of a text, in code points, by start and kind."""
     found = [(m.start(), m.end(), 0) for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
@@ -61,8 +76,9 @@ def find(text: str, vocabulary: str, characters_per_token: float = 2.0) -> list[
     for m in _LONG.finditer(text):
         while at < len(known) and known[at][0] <= m.start():
             covered, at = max(covered, known[at][1]), at + 1
-        if covered < m.end() and not _DIGEST.fullmatch(m[0]) and not _IDENTIFIER.fullmatch(m[0]):
-            if len(m[0]) <= characters_per_token * len(_vocabulary(vocabulary).encode_ordinary(m[0])):
+        if covered < m.end() and not _DIGEST.fullmatch(m[0]):
+            dense = len(m[0]) <= characters_per_token * len(_vocabulary(vocabulary).encode_ordinary(m[0]))
+            if dense and not _is_name(m[0], vocabulary, characters_per_token):
                 found.append((m.start(), m.end(), 3))
     return [(start, end, KINDS[kind]) for start, end, kind in sorted(found, key=lambda x: (x[0], x[2]))]
 
