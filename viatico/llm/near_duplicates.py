@@ -12,13 +12,15 @@ Word rarity comes from counts in a table of fixed size: its buckets are shared b
 of the same hash, which only evens out the weights of rare words.
 
 Large groups stay cheap.  Texts with equal words are one text from the start, and the
-members of a band's bucket are compared with a few of them, chosen at random, instead of
-with each other.  Buckets that then hold several classes are compared again, each turn
-with others and only across classes, until a turn finds no further link.
+members of a band's bucket are first compared with two of them, chosen at random, which
+joins most of a large class.  The texts of buckets that then hold several classes are
+compared exactly: two similar texts share one of their rarest shingles, so every pair of
+different classes that does is compared, unless the weights rule out that it is similar.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,10 +33,12 @@ from viatico.llm.bitmap import mark
 from viatico.llm.components import components
 
 _BUCKETS = 1 << 18
+_STEP = math.log(1.05)  # texts are grouped by weight in steps of 5 %
+_ROUNDING = 1 - 1e-6  # leaves room for the last digits of sums
 
 
-def _word_buckets(words: arrays.Words) -> np.ndarray:
-    return (words.hashes >> np.uint64(46)).astype(np.int64)
+def _buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(46)).astype(np.int64)
 
 
 def word_weights(texts: DataFrame) -> np.ndarray:
@@ -45,7 +49,7 @@ def word_weights(texts: DataFrame) -> np.ndarray:
         rows = 0
         for batch, texts in arrays.chunks(batches):
             words = arrays.cut(texts, arrays.FOLDED)
-            total += np.bincount(np.unique(words.texts << 18 | _word_buckets(words)) & (_BUCKETS - 1), minlength=_BUCKETS)
+            total += np.bincount(np.unique(words.texts << 18 | _buckets(words.hashes)) & (_BUCKETS - 1), minlength=_BUCKETS)
             rows += batch.num_rows
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(seen, -1)), pa.array(np.append(total[seen], rows))],
@@ -67,7 +71,7 @@ def shingles(texts: pa.Array, weights: np.ndarray, size: int) -> tuple[arrays.Wo
     """
     words = arrays.cut(texts, arrays.FOLDED)
     hashes, at = arrays.windows(words, size)
-    rarity = np.concatenate([[0], np.cumsum(weights[_word_buckets(words)], dtype=np.float64)])
+    rarity = np.concatenate([[0], np.cumsum(weights[_buckets(words.hashes)], dtype=np.float64)])
     of, idf = words.texts[at], (rarity[at + size] - rarity[at]) / size
     short = np.flatnonzero((words.counts > 0) & (words.counts < size))
     for text in short.tolist():
@@ -161,22 +165,82 @@ def _relabel(members: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _mixed(members: DataFrame) -> DataFrame:
-    """Members of the buckets that hold more than one class and may have pairs not yet compared."""
+    """Texts of the buckets that hold more than one class and may have pairs not yet compared."""
     several = members.groupBy("band").agg(F.count("*").alias("n"), F.min("class_id").alias("low"),
                                           F.max("class_id").alias("high")).filter("n > 3 and low < high")
-    return members.join(several.select("band"), "band", "left_semi").select("doc_id", "class_id", "band")
+    return members.join(several.select("band"), "band", "left_semi").select("doc_id", "class_id").distinct()
 
 
-def _candidates(members: DataFrame, turn: int, draws: int) -> DataFrame:
-    """Pairs of each bucket's members with some of them, two a draw, that are in other classes."""
-    orders = [F.struct(F.xxhash64("doc_id", "band", F.lit(turn), F.lit(k)).alias("order"), "doc_id", "class_id")
-              for k in range(draws)]
-    chosen = (members.groupBy("band").agg(F.array(*(end(order) for order in orders for end in (F.min, F.max))).alias("chosen"),
-                                          F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-              .filter("low < high").select("band", "chosen"))
-    return (members.join(chosen, "band").select("doc_id", "class_id", F.explode("chosen").alias("other"))
-            .filter("class_id != other.class_id")
-            .select(F.greatest("doc_id", "other.doc_id").alias("a"), F.least("doc_id", "other.doc_id").alias("b")).distinct())
+def _candidates(members: DataFrame) -> DataFrame:
+    """Pairs of each bucket's members with two of them, chosen by a hash."""
+    order = F.struct(F.xxhash64("doc_id", "band").alias("order"), "doc_id")
+    chosen = (members.groupBy("band").agg(F.array(F.min(order), F.max(order)).alias("chosen"), F.count("*").alias("n"))
+              .filter("n > 1").select("band", "chosen"))
+    return (members.join(chosen, "band").select("doc_id", F.explode("chosen.doc_id").alias("other"))
+            .filter("doc_id != other")
+            .select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct())
+
+
+def _shingle_counts(texts: DataFrame, shared, size: int) -> np.ndarray:
+    """How often the shingles of each hash bucket occur, once a text."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(_BUCKETS, np.int64)
+        for _, part in arrays.chunks(batches):
+            total += np.bincount(_buckets(shingles(part, shared.value, size)[2]), minlength=_BUCKETS)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["bucket", "n"])
+
+    table = texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(_BUCKETS, np.int64)
+    counts[np.asarray(table["bucket"])] = np.asarray(table["n"])
+    return counts
+
+
+def _rarest(shared, counts, size: int, similarity: float):
+    """The rarest shingles of each text, and the weight from each one on, in order of rarity.
+
+    They end where the rest weighs less than ``similarity`` of the text.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in arrays.chunks(batches):
+            _, of, hashes, weights = shingles(texts, shared.value, size)
+            order = np.lexsort((hashes, counts.value[_buckets(hashes)], of))
+            of, hashes, weights = of[order], hashes[order], weights[order]
+            totals = np.bincount(of, weights=weights, minlength=len(texts))
+            rest = np.cumsum(totals)[of] - (np.cumsum(weights) - weights)
+            rare = rest >= similarity * _ROUNDING * totals[of]
+            of = of[rare]
+            yield pa.RecordBatch.from_arrays(
+                [rows.column(0).take(pa.array(of)), rows.column(1).take(pa.array(of)), pa.array(totals[of]),
+                 pa.array(hashes[rare].view(np.int64)), pa.array(rest[rare])],
+                ["doc_id", "class_id", "weight", "shingle", "rest"])
+    return run
+
+
+def _within_reach(rare: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of different classes that can be similar enough, by their rarest shingles.
+
+    What two texts share weighs at most the rest from their first common shingle on, and
+    has to weigh ``share`` of both together.  Texts meet by shingle and by the steps of
+    both weights, so a passage of many texts brings together only those that it makes up
+    almost wholly.  The largest class of a meeting is not compared with itself.
+    """
+    share = similarity / (1 + similarity) * _ROUNDING
+    reach = math.ceil(-math.log(similarity) / _STEP + 1e-6)
+    step = F.floor(F.log("weight") / _STEP).cast("int")
+    met = (rare.withColumn("step", step).withColumn("other", F.explode(F.sequence(step - reach, step + reach)))
+           .filter(F.col("rest") >= share * (F.col("weight") + F.exp(F.col("other") * _STEP)))
+           .select("doc_id", "class_id", "weight", "rest", "step", "other",
+                   F.xxhash64("shingle", F.least("step", "other"), F.greatest("step", "other")).alias("key")))
+    largest = (met.groupBy("key", "class_id").count().groupBy("key")
+               .agg(F.max_by("class_id", "count").alias("largest"), F.count("*").alias("n")).filter("n > 1").drop("n"))
+    met = storage.materialize(met.join(largest, "key"), "meetings")
+    x, y = met.filter("class_id != largest").alias("x"), met.alias("y")
+    return (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.step") == F.col("y.other"))
+                   & (F.col("x.other") == F.col("y.step")) & (F.col("x.class_id") != F.col("y.class_id"))
+                   & (F.least("x.rest", "y.rest") >= share * (F.col("x.weight") + F.col("y.weight"))))
+            .select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct())
 
 
 def _linked(docs: DataFrame, pairs: DataFrame, shared, size: int, similarity: float) -> DataFrame:
@@ -208,19 +272,18 @@ def classify(docs: DataFrame, similarity: float = 0.8, size: int = 5, bands: int
     first = storage.materialize(worded.groupBy(copies).agg(F.min_by(F.struct("doc_id", "bands"), "doc_id").alias("first"))
                                 .select(*copies, "first.*"), "distinct_texts")
     buckets = first.select("doc_id", F.col("doc_id").alias("class_id"), F.explode("bands").alias("band"))
-    compared = storage.materialize(_candidates(buckets, 0, 1), "candidates")
+    compared = storage.materialize(_candidates(buckets), "candidates")
     links = storage.materialize(_linked(docs, compared, shared, size, similarity), "links")
     found = components(links)
-    mixed = storage.materialize(_mixed(_relabel(buckets, found)), "mixed_buckets")
-    turn = 1
-    while True:
-        pairs = storage.materialize(_candidates(_relabel(mixed, found), turn, 4).join(compared, ["a", "b"], "left_anti"),
-                                    "candidates")
-        more = storage.materialize(_linked(docs, pairs, shared, size, similarity), "links")
-        if more.isEmpty():
-            break
-        links, compared, turn = links.union(more), compared.union(pairs), turn + 1
-        found = components(links)
+    mixed = storage.materialize(_mixed(_relabel(buckets, found)), "mixed_texts")
+    if not mixed.isEmpty():
+        texts = mark(docs, mixed, "mixed").filter("mixed").join(mixed, "doc_id").select("doc_id", "class_id", "text")
+        counts = docs.sparkSession.sparkContext.broadcast(_shingle_counts(texts, shared, size))
+        rare = storage.materialize(texts.mapInArrow(
+            _rarest(shared, counts, size, similarity),
+            "doc_id long, class_id long, weight double, shingle long, rest double"), "rarest_shingles")
+        pairs = storage.materialize(_within_reach(rare, similarity).join(compared, ["a", "b"], "left_anti"), "candidates")
+        found = components(links.union(_linked(docs, pairs, shared, size, similarity)))
 
     classes = (first.select(*copies, F.col("doc_id").alias("first")).join(found, F.col("first") == F.col("node"), "left")
                .select(*copies, F.coalesce("component", "first").alias("class_id")))
