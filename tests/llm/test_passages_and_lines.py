@@ -73,3 +73,14 @@ def test_boilerplate_lines_deplete_documents(spark):
     assert all(got[i] == (26, True) for i in range(6))
     assert all(got[10 + i] == (27, False) for i in range(3))
     assert got[20] == (0, True)
+
+
+def test_frequent_lines_are_a_share_of_the_host(spark):
+    own = lambda i: " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}{c}" for c in "abcdefghijklmnopqrstuvwxyz")
+    rows = [(i, "big", "Home | About us\n" * (i < 60) + own(i) + "\nSee also" * (i < 30)) for i in range(400)]
+    rows += [(1000, "tiny", "Home | About us\n" + own(1)), (1001, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    want = {i: text and text.replace("Home | About us\n", "") if host == "big" else text for i, host, text in rows}
+    judged = line_rules.judge(docs).collect()
+    assert {r.doc_id: r.clean_text for r in judged} == want
+    assert {r.doc_id for r in judged if r.removed_words} == set(range(60))
