@@ -84,3 +84,5 @@ def test_frequent_lines_are_a_share_of_the_host(spark):
     judged = line_rules.judge(docs).collect()
     assert {r.doc_id: r.clean_text for r in judged} == want
     assert {r.doc_id for r in judged if r.removed_words} == set(range(60))
+    cleaned = line_rules.remove_repeated_lines(docs)
+    assert cleaned.columns == docs.columns and {r.doc_id: r.text for r in cleaned.collect()} == want

@@ -116,6 +116,26 @@ def _with_repeated(docs: DataFrame, host: str, max_documents: int, max_share: fl
     return docs.join(lists, key == F.col(f"{name}_host"), "left").select(*(docs[c] for c in docs.columns), name)
 
 
+def remove_repeated_lines(docs: DataFrame, host: str = "source", max_documents: int = 10,
+                          max_share: float = 0.1) -> DataFrame:
+    """The documents, with all their columns, without the frequent lines of their host in text.
+
+    Lines are frequent as in ``judge``.  All rows stay, also those left without text.
+    """
+    name = "_".join(["repeated", *docs.columns])  # no column of the documents
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in arrays.chunks(batches):
+            lines, keys, has = _lines(texts)
+            at, last = rows.schema.get_field_index("text"), rows.num_columns - 1
+            clean = _without(texts, lines, _frequent(lines, keys, has, rows.column(last)))
+            clean = pc.if_else(rows.column(at).is_valid(), clean, None).cast(rows.schema.field(at).type)
+            yield pa.RecordBatch.from_arrays([*rows.columns[:at], clean, *rows.columns[at + 1:last]],
+                                             schema=rows.schema.remove(last))
+
+    return _with_repeated(docs, host, max_documents, max_share, name).mapInArrow(run, docs.schema)
+
+
 def judge(docs: DataFrame, host: str = "source", max_documents: int = 10, max_share: float = 0.1,
           min_left: float = 0.5, min_words: int = 20, max_repeated: float = 0.3) -> DataFrame:
     """Measure every document, take out its host's frequent lines and say whether to keep it.
