@@ -1,7 +1,7 @@
 """License notices in texts, by ordered signature rules on Spark's own functions.
 
 A text becomes its lower-case words with single blanks between.  Only the stretches that
-hold a license keyword are searched, and only for the rules whose keyword they hold.
+hold the start of a rule's license name or text are searched, and only for such rules.
 Where detections overlap, one that lies within another of the same or a higher priority
 is dropped.
 """
@@ -9,6 +9,7 @@ is dropped.
 from __future__ import annotations
 
 import json
+import re
 import string
 
 from pyspark.sql import Column, DataFrame
@@ -18,45 +19,46 @@ _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Phrases that name a license by themselves, and their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
-# Label, keyword, and the forms of the name as a pattern over words.
+# Label, and the forms of the name as a pattern over words.  After optional groups, a pattern
+# begins with plain words or with a group of alternatives that do; rules are looked up by these.
 LICENSES = [
-    ("gpl-2.0", "2", r"(?:gnu )?(?:gpl|general public license)(?: gpl)?(?: version| v)? ?v?2(?: 0)?"),
-    ("gpl-3.0", "3", r"(?:gnu )?(?:gpl|general public license)(?: gpl)?(?: version| v)? ?v?3(?: 0)?"),
-    ("lgpl-2.1", "2 1", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?v?2 1"),
-    ("lgpl-3.0", "3", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?v?3(?: 0)?"),
-    ("agpl-3.0", "3", r"(?:gnu )?(?:agpl|affero general public license)(?: version| v)? ?v?3(?: 0)?"),
-    ("gfdl", "gnu", r"gnu free documentation license"),
-    ("apache-1.1", "apache", r"apache (?:software )?license(?: version| v)? ?v?1 1"),
-    ("apache-2.0", "apache", r"apache (?:software )?(?:license )?(?:version |v ?)?2(?: 0)?"),
-    ("mit", "mit", r"mit license"),
-    ("mit-0", "mit", r"mit (?:no attribution|0)"),
-    ("x11", "x11", r"x11 license"),
-    ("bsd-2-clause", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd)(?: license)?"),
-    ("bsd-3-clause", "bsd", r"(?:new bsd|modified bsd|bsd 3 clause|3 clause bsd)(?: license)?"),
-    ("bsd-4-clause", "bsd", r"(?:original bsd|bsd 4 clause|4 clause bsd)(?: license)?"),
-    ("isc", "isc", r"isc license"),
-    ("mpl-1.1", "1 1", r"(?:mpl|mozilla public license)(?: version| v)? ?v?1 1"),
-    ("mpl-2.0", "2 0", r"(?:mpl|mozilla public license)(?: version| v)? ?v?2 0"),
-    ("epl-1.0", "1 0", r"(?:epl|eclipse public license)(?: version| v)? ?v?1 0"),
-    ("epl-2.0", "2 0", r"(?:epl|eclipse public license)(?: version| v)? ?v?2 0"),
-    ("eupl-1.2", "1 2", r"(?:eupl|european union public licen[cs]e)(?: version| v)? ?v?1 2"),
-    ("cddl-1.0", "license", r"common development and distribution license(?: cddl)?(?: version| v)?(?: 1 0)?"),
-    ("artistic-2.0", "artistic", r"artistic license(?: version| v)? ?v?2 0"),
-    ("bsl-1.0", "boost", r"boost software license(?: version| v)?(?: 1 0)?"),
-    ("zlib", "zlib", r"zlib(?: libpng)? license"),
-    ("ofl-1.1", "font", r"(?:sil )?open font license(?: version| v)?(?: 1 1)?"),
-    ("odbl-1.0", "database", r"open (?:data commons open )?database license(?: odbl)?(?: v?1 0)?"),
-    ("ms-pl", "microsoft", r"microsoft public license"),
-    ("postgresql", "postgresql", r"postgresql license"),
-    ("psf-2.0", "python", r"python software foundation license(?: version| v)?(?: 2)?"),
-    ("unlicense", "unlicense", r"(?:the )?unlicense"),
-    ("cc0-1.0", "cc0", r"(?:creative commons )?cc0(?: 1 0)?(?: universal)?"),
+    ("gpl-2.0", r"(?:gnu )?(?:gpl|general public license)(?: gpl)?(?: version| v)? ?v?2(?: 0)?"),
+    ("gpl-3.0", r"(?:gnu )?(?:gpl|general public license)(?: gpl)?(?: version| v)? ?v?3(?: 0)?"),
+    ("lgpl-2.1", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?v?2 1"),
+    ("lgpl-3.0", r"(?:gnu )?(?:lgpl|lesser general public license)(?: version| v)? ?v?3(?: 0)?"),
+    ("agpl-3.0", r"(?:gnu )?(?:agpl|affero general public license)(?: version| v)? ?v?3(?: 0)?"),
+    ("gfdl", r"gnu free documentation license"),
+    ("apache-1.1", r"apache (?:software )?license(?: version| v)? ?v?1 1"),
+    ("apache-2.0", r"apache (?:software )?(?:license )?(?:version |v ?)?2(?: 0)?"),
+    ("mit", r"mit license"),
+    ("mit-0", r"(?:mit no attribution|mit 0)"),
+    ("x11", r"x11 license"),
+    ("bsd-2-clause", r"(?:simplified bsd|bsd 2 clause|2 clause bsd)(?: license)?"),
+    ("bsd-3-clause", r"(?:new bsd|modified bsd|bsd 3 clause|3 clause bsd)(?: license)?"),
+    ("bsd-4-clause", r"(?:original bsd|bsd 4 clause|4 clause bsd)(?: license)?"),
+    ("isc", r"isc license"),
+    ("mpl-1.1", r"(?:mpl|mozilla public license)(?: version| v)? ?v?1 1"),
+    ("mpl-2.0", r"(?:mpl|mozilla public license)(?: version| v)? ?v?2 0"),
+    ("epl-1.0", r"(?:epl|eclipse public license)(?: version| v)? ?v?1 0"),
+    ("epl-2.0", r"(?:epl|eclipse public license)(?: version| v)? ?v?2 0"),
+    ("eupl-1.2", r"(?:eupl|european union public licen[cs]e)(?: version| v)? ?v?1 2"),
+    ("cddl-1.0", r"common development and distribution license(?: cddl)?(?: version| v)?(?: 1 0)?"),
+    ("artistic-2.0", r"artistic license(?: version| v)? ?v?2 0"),
+    ("bsl-1.0", r"boost software license(?: version| v)?(?: 1 0)?"),
+    ("zlib", r"zlib(?: libpng)? license"),
+    ("ofl-1.1", r"(?:sil )?open font license(?: version| v)?(?: 1 1)?"),
+    ("odbl-1.0", r"(?:open data commons open database license|open database license)(?: odbl)?(?: v?1 0)?"),
+    ("ms-pl", r"microsoft public license"),
+    ("postgresql", r"postgresql license"),
+    ("psf-2.0", r"python software foundation license(?: version| v)?(?: 2)?"),
+    ("unlicense", r"(?:the )?unlicense"),
+    ("cc0-1.0", r"(?:creative commons )?cc0(?: 1 0)?(?: universal)?"),
 ]
 # The Creative Commons licenses: each set of terms in each version.
 _TERMS = {"by": "attribution", "by sa": "attribution share ?alike", "by nd": "attribution no ?deriv(?:ative)?s",
           "by nc": "attribution non ?commercial", "by nc sa": "attribution non ?commercial share ?alike",
           "by nc nd": "attribution non ?commercial no ?deriv(?:ative)?s"}
-LICENSES += [(f"cc-{terms.replace(' ', '-')}-{version}", version.replace(".", " "),
+LICENSES += [(f"cc-{terms.replace(' ', '-')}-{version}",
               f"(?:cc {terms}|creative commons {words})(?: license)?(?: version)? {version.replace('.', ' ')}")
              for terms, words in _TERMS.items() for version in ("1.0", "2.0", "2.5", "3.0", "4.0")]
 
@@ -71,20 +73,55 @@ FORMS = [
 ]
 
 
+# Sentences of the licenses themselves, which are often pasted without a name.
+_GRANT = "permission is hereby granted free of charge"
+_ISC = r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"
+_FSF = "general public license as published by the free software foundation"
+TEXTS = [
+    ("mit", _GRANT + r"(?: to any person obtaining a copy of this software)?(?: and associated documentation files)?"),
+    ("bsl-1.0", f"{_GRANT} to any person or organization obtaining a copy of the software"),
+    ("ofl-1.1", f"{_GRANT} to any person obtaining a copy of the font software"),
+    ("bsd", r"redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3-clause", r"neither the name of (?:[^ ]+ ){1,10}may be used to endorse or promote products"),
+    ("bsd-4-clause", r"all advertising materials mentioning features or use of this software must display"),
+    ("isc", f"{_ISC} provided that"),
+    ("0bsd", _ISC),
+    ("gpl-2.0", f"gnu {_FSF} (?:either )?version 2"),
+    ("gpl-3.0", f"gnu {_FSF} (?:either )?version 3"),
+    ("lgpl-2.1", f"gnu lesser {_FSF} (?:either )?version 2 1"),
+    ("lgpl-3.0", f"gnu lesser {_FSF} (?:either )?version 3"),
+    ("agpl-3.0", f"gnu affero {_FSF} (?:either )?version 3"),
+    ("zlib", r"this software is provided as is without any express or implied warranty in no event will the authors be held liable"),
+    ("unlicense", r"this is free and unencumbered software released into the public domain"),
+    ("cc0-1.0", r"the person who associated a work with this deed has dedicated the work to the public domain"),
+]
+
+
+def _starts(pattern: str) -> list[str]:
+    """Strings of which every match of a pattern of names holds one, after a blank."""
+    pattern = re.sub(r"^(?:\(\?:[^()]*\)\?)+", "", pattern)
+    group = re.match(r"\(\?:((?:[^()]|\([^()]*\))*)\)", pattern)
+    # The plain beginning of each alternative, without a last character that is optional.
+    return [" " + re.match(r"(?:[a-z0-9 ](?!\?))*", x)[0] for x in (group[1].split("|") if group else [pattern])]
+
+
 def rules() -> list[dict]:
-    """Every license in every form: label, keyword, priority, sure, pattern."""
+    """Every license in every form, and the license texts: label, starts, priority, sure, pattern."""
     out = []
-    for label, keyword, name in LICENSES:
+    for label, name in LICENSES:
         for priority, sure, lead in FORMS:
             name_or_id = f"(?:{label.replace('-', ' ').replace('.', ' ')}|{name})" if priority == 1 else f"(?:{name})"
-            out.append({"label": label, "keyword": f" {keyword} " if priority > 1 and "?v?" not in name else " ",
+            out.append({"label": label, "starts": _starts(lead if priority == 1 else name),
                         "priority": priority, "sure": sure, "pattern": f" {lead}{name_or_id}(?= )"})
-    return out
+    return out + [{"label": label, "starts": _starts(text), "priority": 2, "sure": 0.95, "pattern": f" {text}(?= )"}
+                  for label, text in TEXTS]
 
 
 # A stretch owns the matches that start in its middle; no pattern is longer than its margins.
 _STRETCH, _MARGIN = 200, 24
-_KEYWORDS = (" licen", " spdx ", " gpl", " cc ", " cc0 ", " creative commons ", " unlicense ", " bsd ", " apache ")
+_STARTS = sorted({start for rule in rules() for start in rule["starts"]})
+# Those that begin with another one are found by it.
+_STARTS = [x for x in _STARTS if not any(x != y and x.startswith(y) for y in _STARTS)]
 
 
 def _blanks(text: Column) -> Column:
@@ -115,7 +152,7 @@ def _resolved(found: Column) -> Column:
 def _detections(words: Column, n_words: Column) -> Column:
     """All resolved detections of a text given as blank-separated words with blanks around."""
     table = F.from_json(F.lit(json.dumps(rules())),
-                        "array<struct<label:string,keyword:string,priority:int,sure:double,pattern:string>>")
+                        "array<struct<label:string,starts:array<string>,priority:int,sure:double,pattern:string>>")
     nothing = F.array().cast("array<struct<start:int,end:int,label:string,priority:int,sure:double>>")
     each = F.split(F.trim(words), " ")
 
@@ -123,8 +160,8 @@ def _detections(words: Column, n_words: Column) -> Column:
         low = F.greatest(at - _MARGIN, F.lit(0))
         text = F.concat(F.lit(" "), F.array_join(F.slice(each, low + 1, at - low + _STRETCH + _MARGIN), " "), F.lit(" "))
         here = F.flatten(F.transform(F.array(text), lambda stretch: F.when(
-            _any_keyword(stretch), F.flatten(F.transform(
-                F.filter(table, lambda rule: F.contains(stretch, rule["keyword"])),
+            _any_start(stretch), F.flatten(F.transform(
+                F.filter(table, lambda rule: F.exists(rule["starts"], lambda start: F.contains(stretch, start))),
                 lambda rule: _matches(stretch, rule)))).otherwise(nothing)))
         owned = F.transform(F.array(here), lambda found: F.filter(
             _resolved(found), lambda x: (x["start"] + low >= at) & (x["start"] + low < at + _STRETCH)))
@@ -135,10 +172,10 @@ def _detections(words: Column, n_words: Column) -> Column:
     return F.flatten(F.transform(F.sequence(F.lit(0), n_words, F.lit(_STRETCH)), of_stretch))
 
 
-def _any_keyword(text: Column) -> Column:
+def _any_start(text: Column) -> Column:
     held = F.lit(False)
-    for keyword in _KEYWORDS:
-        held = held | F.contains(text, F.lit(keyword))
+    for start in _STARTS:
+        held = held | F.contains(text, F.lit(start))
     return held
 
 
@@ -167,5 +204,5 @@ def detect(docs: DataFrame) -> DataFrame:
     phrases = F.flatten(F.filter(F.array(*(phrase(*x) for x in PHRASES.items())), lambda x: x.isNotNull()))
     none = F.array().cast("array<struct<start:int,end:int,label:string,sure:double>>")
     return rows.select("doc_id", F.col("n_words").cast("long").alias("n_words"), phrases.alias("phrases"),
-                       F.when(_any_keyword(F.col("words")), _detections(F.col("words"), F.col("n_words")))
+                       F.when(_any_start(F.col("words")), _detections(F.col("words"), F.col("n_words")))
                        .otherwise(none).alias("detections"))
