@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viatico.llm import (decontamination, language, licenses, line_rules, near_duplicates, packing, resampling,
-                         secrets, sharding, storage, token_shards)
+from viatico.llm import (decontamination, exact_copies, language, licenses, line_rules, near_duplicates, packing,
+                         resampling, secrets, sharding, storage, token_shards, vector_codes)
+from viatico.llm.key_joins import attach
 from viatico.llm.tokens import tokenizer_path
 
 
@@ -101,3 +102,31 @@ def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
         F.array_max(F.transform("phrases", lambda x: x["last"])).cast("long").alias("last_word"),
         F.array_join(F.array_sort(base), ",").alias("base_labels"),
         F.array_join(F.array_sort(labels), ",").alias("labels"), sure.alias("score"))
+
+
+def exact_copy_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which document stays for each text, from a digest index that the corpus fills in two deliveries.
+
+    The index keeps the first document that brings a text, so the larger half of the doc_ids comes first.
+    """
+    rows = exact_copies.digests(documents(spark, source_dir))
+    index = exact_copies.DigestIndex(spark, storage.new_folder(spark, "digest_index"),
+                                     exact_copies.buckets_for(rows.count()))
+    middle = rows.agg(F.percentile_approx("doc_id", 0.5)).first()[0] or 0
+    later = F.coalesce(F.col("doc_id") > middle, F.lit(False))
+    index.add(rows.filter(later))
+    index.add(rows.filter(~later))
+    return index.groups(rows).select("doc_id", "keep_id", "group_size", "kept",
+                                     F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Codes of eight hexadecimal pairs for the corpus's vectors, and what they lose, also by label."""
+    vectors = spark.read.parquet(f"{source_dir}/embeddings.parquet")
+    books = vector_codes.learn(vectors)
+    codes = storage.materialize(vector_codes.encode(vectors, books), "vector_codes")
+    labels = codes.groupBy("label").agg(F.sum("error").alias("label_error"), F.count("*").alias("rows"))
+    numbers = [] if books is None else books.ravel().tolist()
+    digest = F.sha2(F.lit(",".join(map(str, numbers))), 256)
+    return attach(codes, labels, "label", "rows").select(
+        "vec_id", "code", "error", "label_error", digest.alias("codebooks_sha256"))
