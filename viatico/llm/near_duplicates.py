@@ -13,9 +13,10 @@ of the same hash, which only evens out the weights of rare words.
 
 Large groups stay cheap.  Texts with equal words are one text from the start, and the
 members of a band's bucket are first compared with two of them, chosen at random, which
-joins most of a large class.  The texts of buckets that then hold several classes are
-compared exactly: two similar texts share one of their rarest shingles, so every pair of
-different classes that does is compared, unless the weights rule out that it is similar.
+joins most of a large class.  What is left over is compared with the most typical text of
+that class.  The texts of buckets that then hold several classes are compared exactly: two
+similar texts share one of their rarest shingles, so every pair of different classes that
+does is compared, unless the weights rule out that it is similar.
 """
 
 from __future__ import annotations
@@ -172,8 +173,11 @@ def _mixed(members: DataFrame) -> DataFrame:
 
 
 def _candidates(members: DataFrame) -> DataFrame:
-    """Pairs of each bucket's members with two of them, chosen by a hash."""
-    order = F.struct(F.xxhash64("doc_id", "band").alias("order"), "doc_id")
+    """Pairs of each bucket's members with two of them, chosen by a hash.
+
+    The hash is of the text alone, so a group of copies has much the same partners in all bands.
+    """
+    order = F.struct(F.xxhash64("doc_id").alias("order"), "doc_id")
     chosen = (members.groupBy("band").agg(F.array(F.min(order), F.max(order)).alias("chosen"), F.count("*").alias("n"))
               .filter("n > 1").select("band", "chosen"))
     return (members.join(chosen, "band").select("doc_id", F.explode("chosen.doc_id").alias("other"))
@@ -181,6 +185,24 @@ def _candidates(members: DataFrame) -> DataFrame:
             .select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct())
 
 
+def _strays(members: DataFrame) -> DataFrame:
+    """Pairs of each mixed bucket's members outside its largest class with the most typical text of that class.
+
+    A typical text shares its buckets with many others.  Copies that were changed too much to be like
+    each other are often like it.
+    """
+    mixed = (members.groupBy("band").agg(F.count("*").alias("n"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+             .filter("low < high").select("band", "n"))
+    members = members.join(mixed, "band")
+    members = members.join(members.groupBy("doc_id").agg(F.sum("n").alias("typical")), "doc_id")
+    largest = (members.groupBy("band", "class_id")
+               .agg(F.count("*").alias("n"), F.max(F.struct("typical", F.xxhash64("doc_id"), "doc_id")).alias("centre"))
+               .groupBy("band").agg(F.max_by(F.struct(F.col("class_id").alias("largest"), F.col("centre.doc_id").alias("other")), "n")
+                                    .alias("found")).select("band", "found.*"))
+    return (members.join(largest, "band").filter("class_id != largest")
+            .select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct())
+
+
 def _shingle_counts(texts: DataFrame, shared, size: int) -> np.ndarray:
     """How often the shingles of each hash bucket occur, once a text."""
 
@@ -275,6 +297,10 @@ def classify(docs: DataFrame, similarity: float = 0.8, size: int = 5, bands: int
     compared = storage.materialize(_candidates(buckets), "candidates")
     links = storage.materialize(_linked(docs, compared, shared, size, similarity), "links")
     found = components(links)
+    strays = storage.materialize(_strays(_relabel(buckets, found)).join(compared, ["a", "b"], "left_anti"), "strays")
+    compared = compared.union(strays)
+    links = storage.materialize(links.union(_linked(docs, strays, shared, size, similarity)), "links")
+    found = components(links)
     mixed = storage.materialize(_mixed(_relabel(buckets, found)), "mixed_texts")
     if not mixed.isEmpty():
         texts = mark(docs, mixed, "mixed").filter("mixed").join(mixed, "doc_id").select("doc_id", "class_id", "text")
