@@ -122,8 +122,8 @@ def envelope(body):
     if body is None:
         return "missing", []
     try:
-        root = json.loads(body, object_pairs_hook=_dup_hook)
-    except (ValueError, KeyError):
+        root = json.loads(body, parse_constant=_reject_constant)
+    except ValueError:
         return "unreadable", []
     if isinstance(root, list):
         return None, root

@@ -1,5 +1,6 @@
 """Hand-made rows for each dirty case the extracts must handle."""
 
+import json
 from datetime import datetime
 
 import pytest
@@ -9,6 +10,8 @@ from viatico.functions.columns import drop_join_collisions, normalize_header, no
 from viatico.functions.text import fold_text, strip_key
 from viatico.operators.quality import preview
 from viatico.plans import costs, extract, staging
+from viatico.plans.integrate import integrate, join_costs_prices
+from viatico.plans.schemas import COST_COLUMNS
 from viatico.sources.csv import read_sheets
 from viatico.sources.envelope import field_count, parse_files, scan_envelopes
 
@@ -158,3 +161,50 @@ def test_population_sheet_whole_dollars(spark):
     assert got == [("a", None, None, 12.0, None, None, None, None), ("b", None, None, 3.0, 7, None, None, None)]
     prof = {r.column: r.failures for r in sheet.profile.collect()}
     assert prof["costo_bajo_hospedaje"] == 1 and prof["continente"] == 0
+
+
+def test_wrapper_files_with_repeated_keys_keep_their_documents(spark):
+    bodies = [
+        '{"note": "[x]", "quote": "a\\"[", "rows": [{"a": 1}, {"a": 1, "a": 2}, {"a": "~q"}]}',
+        '{"n": 1, "n": 2, "rows": [{"b": "\\u00e9"}]}',
+        '{"n": 1, "n": 2}',
+        '{"n": 1, "n": 2, "rows": []}',
+        '{"n": 1, "n": 2, "rows": [',
+    ]
+    files = spark.createDataFrame(list(enumerate(bodies)), "file_id long, body string")
+    found = {r.file_id: (r.status, [json.loads(d) for d in r.docs or []]) for r in parse_files(files).selectExpr(
+        "file_id", "status", "transform(documents, d -> to_json(d)) as docs").collect()}
+    assert found == {
+        0: (None, [{"a": 1}, '{"a":1,"a":2}', {"a": "~q"}]),
+        1: (None, [{"b": "é"}]),
+        2: (None, ['{"n": 1, "n": 2}']),
+        3: (None, []),
+        4: ("unreadable", []),
+    }
+
+
+def test_a_dominant_country_is_dealt_to_many_tasks(spark):
+    names = {"spark.sql.shuffle.partitions": "40", "spark.sql.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name, None) for name in names}
+    for name, value in names.items():
+        spark.conf.set(name, value)
+    try:
+        blank = [f"cast(null as double) as {c}" for c in [*COST_COLUMNS, "poblacion"]]
+        pais = "if(id % 10 < 7, 'A', concat('P', id % 50)) as pais"
+        costs = spark.range(8000).selectExpr("id as doc_line_id", pais, "'' as continente", "'' as region", "'' as capital", *blank)
+        prices = spark.range(60).selectExpr("id as file_id", "0 as position", "if(id < 50, concat('P', id), 'A') as pais",
+                                            "double(id) as precio_big_mac_usd")
+        aging = prices.selectExpr("pais as nombre_pais", "1.0D as tasa_de_envejecimiento").distinct()
+        joined = integrate(costs, prices, aging)
+        per_task = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(per_task) == 5600 * 10 + 2400
+        assert max(per_task) < 0.15 * sum(per_task)
+        # The same with the price documents as the longer side.
+        many = spark.range(5000).selectExpr("id as file_id", "0 as position", "'A' as pais", "double(id) as precio_big_mac_usd")
+        pairs = join_costs_prices(costs.where("doc_line_id < 5"), many)
+        per_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(per_task) == 25_000 and max(per_task) < 0.15 * sum(per_task)
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

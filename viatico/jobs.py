@@ -155,13 +155,16 @@ def extract_aging(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- integration ----------------------------------------------------------------------
 
 def join_costs_prices(spark: SparkSession, source_dir: str) -> DataFrame:
-    costs_df, prices, _ = _extracts(spark, source_dir)
-    return integ.join_costs_prices(costs_df, prices)
+    """Every accepted cost document with every price document of its country."""
+    prices = staging.load_price_collection(landing.price_files(spark, source_dir), Workspace.for_sources(spark, source_dir))
+    return integ.join_costs_prices(_staged_costs(spark, source_dir).accepted, ex.extract_prices(prices.documents))
 
 
 def integrate(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 19 integrated columns, one row per (cost, price, ageing) triple of a country."""
-    return integ.integrate(*_extracts(spark, source_dir))
+    prices = staging.load_price_collection(landing.price_files(spark, source_dir), Workspace.for_sources(spark, source_dir))
+    return integ.integrate(_staged_costs(spark, source_dir).accepted, ex.extract_prices(prices.documents),
+                           ex.extract_aging(_checked_aging_rows(spark, source_dir)))
 
 
 def _census(spark: SparkSession, source_dir: str) -> DataFrame:

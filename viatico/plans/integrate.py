@@ -6,29 +6,40 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, functions as F
 
-from viatico.operators.joins import join_mapped_key, join_same_key, key_census
+from viatico.operators.joins import PIECE, hot_keys, in_pieces, join_mapped_key, join_same_key, key_census
 from viatico.plans.schemas import COST_COLUMNS, INTEGRATED_COLUMNS, PRICE_KEY
 
 COST_SIDE = ["pais", "continente", "region", "capital", "poblacion", *COST_COLUMNS]
 
 
+def _paired(costs: DataFrame, prices: DataFrame, hot: DataFrame) -> DataFrame:
+    """Cost and price documents of the same country, those of hot countries in pieces."""
+    return join_same_key(in_pieces(costs, "pais", hot, ["doc_line_id"], F.col("left_longer")),
+                         in_pieces(prices, "pais", hot, ["file_id", "position"], ~F.col("left_longer")), ["pais", PIECE])
+
+
 def join_costs_prices(costs: DataFrame, prices: DataFrame) -> DataFrame:
-    """Every accepted cost document paired with every price document of its country."""
-    return join_same_key(costs.select("doc_line_id", "pais"),
-                         prices.select("file_id", "position", "pais", PRICE_KEY), "pais").select(
-        "doc_line_id", "file_id", "position", "pais", PRICE_KEY)
+    """Every accepted cost document paired with every price document of its country.
+
+    Both tables are read twice, first to count the documents of each country.
+    """
+    sizes = key_census({"costs": (costs, "pais"), "prices": (prices, "pais")})
+    return _paired(costs.select("doc_line_id", "pais"), prices.select("file_id", "position", "pais", PRICE_KEY),
+                   hot_keys(sizes, "costs", "prices")).select("doc_line_id", "file_id", "position", "pais", PRICE_KEY)
 
 
-def integrate(costs: DataFrame, prices: DataFrame, aging: DataFrame) -> DataFrame:
+def integrate(costs: DataFrame, prices: DataFrame, aging: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """One row per (cost, price, ageing) triple sharing a country, in warehouse column order.
 
     Attributes come from the cost document, the price from the price document and
-    only the ageing rate from the ageing row.  Repeated keys multiply rows.
+    only the ageing rate from the ageing row.  Repeated keys multiply rows.  Countries with
+    much of the data, known from the ``census`` of the three tables, are dealt to several tasks.
     """
-    joined = join_same_key(costs.select(*COST_SIDE), prices.select("pais", PRICE_KEY), "pais")
-    joined = join_mapped_key(joined, aging.select("nombre_pais", "tasa_de_envejecimiento"),
-                             "pais", "nombre_pais")
-    return joined.select(*INTEGRATED_COLUMNS)
+    counted = census(costs, prices, aging) if counted is None else counted
+    hot = hot_keys(counted.withColumnRenamed("pais", "key"), "costs", "prices")
+    joined = _paired(costs.select("doc_line_id", *COST_SIDE), prices.select("file_id", "position", "pais", PRICE_KEY), hot)
+    rates = in_pieces(aging.select("nombre_pais", "tasa_de_envejecimiento"), "nombre_pais", hot, None, F.lit(False))
+    return join_mapped_key(joined, rates, "pais", "nombre_pais", shared=[PIECE]).select(*INTEGRATED_COLUMNS)
 
 
 def census(costs: DataFrame, prices: DataFrame, aging: DataFrame) -> DataFrame:

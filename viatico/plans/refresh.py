@@ -65,9 +65,10 @@ def publish_warehouse(costs: DataFrame, prices: DataFrame, aging: DataFrame, ws:
                       run_ts: datetime, run_id: str, name: str = WAREHOUSE_TABLE) -> tuple[Published, integ.Funnel]:
     """Check the per-country counts, then write, count and switch the warehouse snapshot."""
     census_df = integ.census(costs, prices, aging)
+    census_df = ws.spark.read.schema(census_df.schema).parquet(write_snapshot(census_df, ws, f"{name}_census", run_id))
     f = check_integration(census_df, ws, run_id)
     log.info("funnel %s", f.as_rows())
-    rows = warehouse_rows(integ.integrate(costs, prices, aging), run_ts)
+    rows = warehouse_rows(integ.integrate(costs, prices, aging, census_df), run_ts)
     location = write_snapshot(rows, ws, name, run_id)
     written = ws.spark.read.parquet(location).count()
     if written != f.integrated:

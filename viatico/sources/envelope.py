@@ -7,11 +7,11 @@ A file is one row holding the whole text.  Its documents are:
   array (even an empty one); if no member is an array, the object itself;
 * a root scalar or null: nothing.
 
-Each file is parsed once into a VARIANT.  A root array that has no such form, because it is
-too large for one or an object in it repeats a key, is split first and its elements are
-parsed one by one; an element that still has none is kept as text.  Text order of the members comes from
-``json_object_keys`` because the variant encoding sorts object keys.  A whole file
-must fit in one task, so this reader scales with the number of files.
+Each file is parsed once into a VARIANT.  A text that has no such form, because it is too large
+for one or an object in it repeats a key, is split first and its documents are parsed one
+by one; a document that still has none is kept as text.  Text order of the members comes from
+``json_object_keys`` because the variant encoding sorts object keys.  A file that is one row of
+a table is read by one task; :mod:`viatico.sources.json_files` shares large files between tasks.
 """
 
 from __future__ import annotations
@@ -51,12 +51,28 @@ def envelope_documents(body: Column, doc: Column) -> Column:
             .otherwise(F.array().cast(ARRAY_OF_VARIANT)))
 
 
-def split_array(body: Column) -> Column:
-    """The elements of a root array as ``array<variant>``, each parsed by itself; NULL for other texts."""
-    texts = F.when(F.startswith(F.ltrim(body), F.lit("[")) & J.is_strict_json(body),
-                   F.from_json(body, "array<string>", J.STRICT))
-    return F.transform(texts, lambda text: F.when(text.isNull(), F.parse_json(F.lit("null")))
-                       .otherwise(F.coalesce(F.try_parse_json(text), text.cast("variant"))))
+_STRING = r'([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+_MARK = "~"
+
+
+def first_list(body: Column) -> Column:
+    """The text of the first member of a root object that is a list; NULL without any.
+
+    Read as a map of texts, a list looks like a string that holds one, so all strings are marked first.
+    """
+    marked = F.regexp_replace(body, f'"{_STRING}', f'"{_MARK}$1"')
+    members = F.map_values(F.from_json(marked, "map<string,string>", J.STRICT))
+    text = F.get(F.filter(members, lambda member: F.startswith(member, F.lit("["))), F.lit(0))
+    return F.regexp_replace(text, f'"{_MARK}{_STRING}', '"$1"')
+
+
+def split_documents(body: Column) -> Column:
+    """The documents of a root array or object as ``array<variant>``, each parsed by itself; NULL for other texts."""
+    text = F.when(body.rlike(r"^\s*\["), body).when(body.rlike(r"^\s*\{"), first_list(body))
+    documents = F.transform(F.from_json(text, "array<string>", J.STRICT), lambda element: F.when(
+        element.isNull(), F.parse_json(F.lit("null"))).otherwise(F.coalesce(F.try_parse_json(element), element.cast("variant"))))
+    single = F.when(body.rlike(r"^\s*\{"), F.array(body.cast("variant")))
+    return F.when(J.is_strict_json(body), F.coalesce(documents, single))
 
 
 def parse_files(files: DataFrame, keep: list[str] = ("file_id",)) -> DataFrame:
@@ -64,7 +80,7 @@ def parse_files(files: DataFrame, keep: list[str] = ("file_id",)) -> DataFrame:
     keep = list(keep)
     parsed = J.parse_once(spread(files), "body", keep=[*keep, "body"])
     body, doc = F.col("body"), F.col("doc")
-    documents = F.when(doc.isNotNull(), envelope_documents(body, doc)).otherwise(split_array(body))
+    documents = F.when(doc.isNotNull(), envelope_documents(body, doc)).otherwise(split_documents(body))
     parsed = parsed.select(*keep, file_status(body, doc).alias("status"), parse_error(body, doc).alias("error"),
                            F.explode(F.array(documents)).alias("documents"))
     split = F.col("documents").isNotNull()
