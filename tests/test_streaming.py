@@ -105,3 +105,44 @@ def test_replayed_batch_changes_nothing(spark, scratch_dir):
     accepted, loaded = stream_refresh.received_inputs(spark, ws)
     assert sorted(r.doc_line_id for r in accepted.collect()) == [1, 2, 3]
     assert sorted((r.file_id, r.position) for r in loaded.collect()) == [(1, 0), (1, 1)]
+
+
+def test_only_touched_countries_are_joined_again(spark, scratch_dir):
+    from viatico.plans.schemas import WAREHOUSE_TABLE
+    from viatico.streaming import refresh as stream_refresh
+
+    ws = Workspace(spark, scratch_dir, "viatico_test_touched")
+    names = [f"P{i}" for i in range(12)]
+    buckets = {r.pais: r.b for r in spark.createDataFrame([(n,) for n in names], "pais string").select(
+        "pais", stream_refresh.bucket_of("pais").alias("b")).collect()}
+    a, b, c = next((x, y, z) for x in names for y in names for z in names if len({buckets[x], buckets[y], buckets[z]}) == 3)
+    aging = spark.createDataFrame([(str(i), n, "", "", "", "", "3.5") for i, n in enumerate((a, b, c))],
+                                  "id_pais string, nombre_pais string, capital string, continente string, "
+                                  "region string, poblacion string, tasa_de_envejecimiento string")
+    prices = "file_id bigint, file_name string, arrived_at timestamp, body string"
+    no_lines, no_files = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], prices)
+
+    def batch(number, lines=None, files=None):
+        arrivals = stream_refresh.as_arrivals(spark.createDataFrame(lines, SCHEMA) if lines else no_lines,
+                                              spark.createDataFrame(files, prices) if files else no_files)
+        stream_refresh.receive(arrivals, ws, number)
+        stream_refresh.republish(spark, ws, aging, number, datetime(2026, 5, 1 + number))
+        files = {r.bucket: r.rows for r in stream_refresh.current_buckets(spark, ws)[1]}
+        rows = {r.pais: (r.costo_bajo_hospedaje, r.precio_big_mac_usd, r.ultima_actualizacion)
+                for r in spark.table(ws.table(WAREHOUSE_TABLE)).collect()}
+        return files, rows
+
+    day = datetime(2026, 1, 1)
+    doc = lambda name, price, number: f'{{"pais": "{name}", "precio_big_mac_usd": {price}, "_id": {number}}}'
+    first, rows = batch(0, [line(1, a, day, 1.0), line(2, b, day, 2.0)], [(5, "x.json", day, f"[{doc(a, 5, 1)}, {doc(b, 6, 2)}]")])
+    assert rows == {a: (1.0, 5.0, "2026-05-01 00:00:00"), b: (2.0, 6.0, "2026-05-01 00:00:00")}
+    second, rows = batch(1, [line(3, c, day, 3.0)], [(6, "y.json", day, doc(c, 7, 3))])
+    assert rows == {a: (1.0, 5.0, "2026-05-02 00:00:00"), b: (2.0, 6.0, "2026-05-02 00:00:00"), c: (3.0, 7.0, "2026-05-02 00:00:00")}
+    assert {bucket for bucket in first if first[bucket] != second[bucket]} == {buckets[c]}
+    # An earlier file arrives late and holds the _id of b's price document, which then no longer counts.
+    third, rows = batch(2, files=[(1, "w.json", day, f'[{{"_id": 2, "pais": " "}}]')])
+    assert set(rows) == {a, c}
+    assert third[buckets[a]] == second[buckets[a]] and third[buckets[c]] == second[buckets[c]]
+    # The same batch again, after a failure.
+    again, same = batch(2, files=[(1, "w.json", day, f'[{{"_id": 2, "pais": " "}}]')])
+    assert same == rows and again[buckets[a]] == second[buckets[a]]
