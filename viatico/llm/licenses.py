@@ -29,9 +29,9 @@ LICENSES = [
     ("agpl-3.0", r"(?:gnu )?(?:agpl|affero general public license)(?: version| v)? ?v?3(?: 0)?"),
     ("gfdl", r"gnu free documentation license"),
     ("apache-1.1", r"apache (?:software )?license(?: version| v)? ?v?1 1"),
-    ("apache-2.0", r"apache (?:software )?(?:license )?(?:version |v ?)?2(?: 0)?"),
+    ("apache-2.0", r"apache (?:software )?(?:license(?: version| v)? ?v?2(?: 0)?|version 2(?: 0)?|v?2(?: 0)? license)"),
     ("mit", r"mit license"),
-    ("mit-0", r"(?:mit no attribution|mit 0)"),
+    ("mit-0", r"mit no attribution"),
     ("x11", r"x11 license"),
     ("bsd-2-clause", r"(?:simplified bsd|bsd 2 clause|2 clause bsd)(?: license)?"),
     ("bsd-3-clause", r"(?:new bsd|modified bsd|bsd 3 clause|3 clause bsd)(?: license)?"),
@@ -53,6 +53,20 @@ LICENSES = [
     ("psf-2.0", r"python software foundation license(?: version| v)?(?: 2)?"),
     ("unlicense", r"(?:the )?unlicense"),
     ("cc0-1.0", r"(?:creative commons )?cc0(?: 1 0)?(?: universal)?"),
+    ("wtfpl", r"do what the fuck you want to public license"),
+    ("afl-3.0", r"academic free license(?: version| v)? ?v?3 0"),
+    ("osl-3.0", r"open software license(?: version| v)? ?v?3 0"),
+    ("cpl-1.0", r"common public license(?: version| v)?(?: 1 0)?"),
+    ("ms-rl", r"microsoft reciprocal license"),
+    ("ncsa", r"university of illinois(?: ncsa)? open source license"),
+    ("php-3.01", r"php license(?: version| v)? ?v?3 01"),
+    ("lppl-1.3c", r"latex project public license(?: version| v)?(?: 1 3c?)?"),
+    ("sspl-1.0", r"server side public license(?: version| v)?(?: 1)?"),
+    ("busl-1.1", r"business source license(?: version| v)?(?: 1 1)?"),
+    ("elastic-2.0", r"elastic license(?: version| v)? ?v?2(?: 0)?"),
+    ("pddl-1.0", r"(?:open data commons )?public domain dedication and licen[cs]e"),
+    ("odc-by-1.0", r"open data commons attribution license"),
+    ("ogl-uk-3.0", r"open government licen[cs]e(?: version| v)? ?v?3 0"),
 ]
 # The Creative Commons licenses: each set of terms in each version.
 _TERMS = {"by": "attribution", "by sa": "attribution share ?alike", "by nd": "attribution no ?deriv(?:ative)?s",
@@ -149,16 +163,18 @@ def _resolved(found: Column) -> Column:
     return F.filter(found, lambda one: ~F.exists(found, lambda other: beats(other, one)))
 
 
-def _detections(words: Column, n_words: Column) -> Column:
-    """All resolved detections of a text given as blank-separated words with blanks around."""
+def _detections(stretches: Column) -> Column:
+    """All resolved detections of a text that is cut into stretches, each word followed by a blank."""
     table = F.from_json(F.lit(json.dumps(rules())),
                         "array<struct<label:string,starts:array<string>,priority:int,sure:double,pattern:string>>")
     nothing = F.array().cast("array<struct<start:int,end:int,label:string,priority:int,sure:double>>")
-    each = F.split(F.trim(words), " ")
 
-    def of_stretch(at: Column) -> Column:
+    def of_stretch(own: Column, i: Column) -> Column:
+        at = i * _STRETCH
         low = F.greatest(at - _MARGIN, F.lit(0))
-        text = F.concat(F.lit(" "), F.array_join(F.slice(each, low + 1, at - low + _STRETCH + _MARGIN), " "), F.lit(" "))
+        before = F.substring_index(F.rtrim(F.get(stretches, i - 1)), " ", -_MARGIN)
+        after = F.substring_index(F.rtrim(F.get(stretches, i + 1)), " ", _MARGIN)
+        text = F.concat(F.lit(" "), F.concat_ws(" ", before, F.rtrim(own), after), F.lit(" "))
         here = F.flatten(F.transform(F.array(text), lambda stretch: F.when(
             _any_start(stretch), F.flatten(F.transform(
                 F.filter(table, lambda rule: F.exists(rule["starts"], lambda start: F.contains(stretch, start))),
@@ -169,7 +185,7 @@ def _detections(words: Column, n_words: Column) -> Column:
             (x["start"] + low).alias("start"), (x["end"] + low).alias("end"), x["label"].alias("label"),
             x["sure"].alias("sure")))
 
-    return F.flatten(F.transform(F.sequence(F.lit(0), n_words, F.lit(_STRETCH)), of_stretch))
+    return F.flatten(F.transform(stretches, of_stretch))
 
 
 def _any_start(text: Column) -> Column:
@@ -202,7 +218,8 @@ def detect(docs: DataFrame) -> DataFrame:
             (F.col("n_words") - (_blanks(F.element_at(p, -1)) - 1) - len(text.split())).alias("last"))))))
 
     phrases = F.flatten(F.filter(F.array(*(phrase(*x) for x in PHRASES.items())), lambda x: x.isNotNull()))
-    none = F.array().cast("array<struct<start:int,end:int,label:string,sure:double>>")
-    return rows.select("doc_id", F.col("n_words").cast("long").alias("n_words"), phrases.alias("phrases"),
-                       F.when(_any_start(F.col("words")), _detections(F.col("words"), F.col("n_words")))
-                       .otherwise(none).alias("detections"))
+    stretches = F.when(_any_start(F.col("words")), F.regexp_extract_all("words", F.lit(f"(?:[^ ]++ ){{1,{_STRETCH}}}+"), F.lit(0)))
+    # Cut once as well, so that the time grows with the text and not with its square.
+    rows = rows.select("doc_id", F.col("n_words").cast("long").alias("n_words"), phrases.alias("phrases"),
+                       F.explode(F.array(F.coalesce(stretches, F.array().cast("array<string>")))).alias("stretches"))
+    return rows.select("doc_id", "n_words", "phrases", _detections(F.col("stretches")).alias("detections"))
