@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from viatico.operators.analytics import approx_distinct
 from viatico.operators.quality import empty_like, row_counts as count_rows
-from viatico.plans import (audits, costs, extract as ex, integrate as integ, ledger, refresh, repeated_keys, reports,
-                           revisions, staging)
+from viatico.plans import (audits, costs, country_sheets, document_schema as schemas, extract as ex, integrate as integ,
+                           ledger, refresh, repeated_keys, reports, revisions, staging)
 from viatico.plans.schemas import (AGING_SCHEMA, EXTRACT_COSTS_SCHEMA, POPULATION_SCHEMA, REVISED_WAREHOUSE_TABLE,
                                    WAREHOUSE_SCHEMA, WAREHOUSE_TABLE)
 from viatico.session import Workspace
@@ -85,6 +85,18 @@ def stage_population_sheet(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(published.path)
 
 
+def load_country_sheets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of both sheets under common column names; no rows when a sheet fails its checks."""
+    try:
+        published = country_sheets.load_country_sheets(
+            landing.aging_cells(spark, source_dir), landing.population_cells(spark, source_dir),
+            Workspace.for_sources(spark, source_dir))
+    except (LoadRejected, country_sheets.MissingColumns) as err:
+        log.warning("%s", err)
+        return empty_like(spark, country_sheets.COUNTRY_SCHEMA)
+    return spark.read.parquet(published.path)
+
+
 def load_price_collection(spark: SparkSession, source_dir: str) -> DataFrame:
     """Status (loaded / rejected) of every document the price files yield."""
     ws = Workspace.for_sources(spark, source_dir)
@@ -342,6 +354,13 @@ def field_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.document_field_profile(landing.cost_lines(spark, source_dir), _loaded_prices(spark, source_dir))
 
 
+def document_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every field of the cost and price documents, at any depth, with its types."""
+    lines = audits.well_formed_objects(landing.cost_lines(spark, source_dir)).select("collection", F.col("body").alias("text"))
+    prices = _loaded_prices(spark, source_dir).select(F.lit("big_mac").alias("collection"), F.to_json("doc").alias("text"))
+    return schemas.document_schema(lines.unionByName(prices))
+
+
 def row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of each raw table, each cost collection and the loaded price collection."""
     tables = {name: landing.read_landing(spark, source_dir, name) for name in landing.LANDING_TABLES}
