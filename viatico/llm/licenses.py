@@ -221,5 +221,6 @@ def detect(docs: DataFrame) -> DataFrame:
     stretches = F.when(_any_start(F.col("words")), F.regexp_extract_all("words", F.lit(f"(?:[^ ]++ ){{1,{_STRETCH}}}+"), F.lit(0)))
     # Cut once as well, so that the time grows with the text and not with its square.
     rows = rows.select("doc_id", F.col("n_words").cast("long").alias("n_words"), phrases.alias("phrases"),
-                       F.explode(F.array(F.coalesce(stretches, F.array().cast("array<string>")))).alias("stretches"))
+                       F.coalesce(stretches, F.array().cast("array<string>")).alias("cut"))
+    rows = rows.select("doc_id", "n_words", "phrases", F.explode(F.array("cut")).alias("stretches"))
     return rows.select("doc_id", "n_words", "phrases", _detections(F.col("stretches")).alias("detections"))
