@@ -109,8 +109,9 @@ def load_price_collection(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _staged_costs(spark: SparkSession, source_dir: str) -> staging.CostStaging:
     staged = staging.stage_cost_documents(landing.cost_lines(spark, source_dir), Workspace.for_sources(spark, source_dir))
-    rejected = staged.quarantine.count()
-    log.info("cost lines: %d accepted, %d rejected", staged.published.rows - rejected, rejected)
+    rejected = staged.quarantine.groupBy("collection", "reason").count().orderBy("collection", "reason").collect()
+    log.info("cost lines: %d accepted, rejected by collection and reason: %s",
+             staged.published.rows - sum(r["count"] for r in rejected), [tuple(r) for r in rejected])
     return staged
 
 
@@ -262,8 +263,8 @@ def warehouse_json_export(spark: SparkSession, source_dir: str) -> DataFrame:
 INPUTS = "viatico.inputs"
 
 
-def _warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The published warehouse, refreshed first unless it comes from these very input files.
+def _warehouse(spark: SparkSession, source_dir: str, publish: bool = False) -> DataFrame:
+    """The published warehouse, refreshed first if asked or if it comes from other input files.
 
     When the refresh is refused this is the last good table, or no rows if there is none.
     """
@@ -273,15 +274,15 @@ def _warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     def exists() -> bool:
         return spark.catalog.tableExists(table.replace("`", ""))
 
-    if not exists() or spark.sql(f"SHOW TBLPROPERTIES {table} ('{INPUTS}')").first()["value"] != inputs:
+    if publish or not exists() or spark.sql(f"SHOW TBLPROPERTIES {table} ('{INPUTS}')").first()["value"] != inputs:
         if not full_refresh(spark, source_dir).isEmpty():
             spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{INPUTS}' = '{inputs}')")
     return spark.table(table) if exists() else empty_like(spark, WAREHOUSE_SCHEMA)
 
 
 def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The four brief reports, all from one published warehouse, as one row per report row and measure."""
-    return reports.all_brief_reports(_warehouse(spark, source_dir))
+    """Publish the warehouse and give its four brief reports, as one row per report row and measure."""
+    return reports.all_brief_reports(_warehouse(spark, source_dir, publish=True))
 
 
 def cost_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
