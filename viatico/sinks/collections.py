@@ -23,7 +23,9 @@ def first_per_id(docs: DataFrame, order: list[str], id_field: str = "_id") -> Da
     first = (keyed.where(F.col("_id_key").isNotNull())
              .groupBy("_id_key")
              .agg(F.min(F.struct(*order)).alias("_first")))
-    joined = keyed.join(first, "_id_key", "left")
+    # Documents without an id get a key each, so that they don't all meet in one task.
+    own = F.concat(F.lit("no id "), F.xxhash64(*order).cast("string"))
+    joined = keyed.withColumn("_id_key", F.coalesce("_id_key", own)).join(first, "_id_key", "left")
     is_first = F.col("_first").isNull() | (F.struct(*[F.col(c) for c in order]) == F.col("_first"))
     return joined.select(*docs.columns,
                          F.when(is_first, F.lit("loaded")).otherwise(F.lit("rejected")).alias("status"))
