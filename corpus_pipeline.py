@@ -32,6 +32,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 def redact_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep every document, with its secrets struck out and its length counted anew."""
     clean = secrets.redact(docs, secrets.vocabulary_path())
+    if "n_chars" not in docs.columns:
+        return clean
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
