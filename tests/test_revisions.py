@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from viatico.plans import refresh, revisions, staging
@@ -19,11 +20,12 @@ def line(doc_id, pais, day, low=None, body=None):
     return doc_id, "asia", "f", 1, dt.datetime(2026, 1, day), body or json.dumps({"pais": pais, **costs})
 
 
-def test_history_and_newest_document(spark):
+@pytest.mark.parametrize("ranges", [1, 7])
+def test_history_and_newest_document(spark, scratch_dir, ranges):
     exports = spark.createDataFrame([line(1, "A", 2, 5), line(9, "A", 3, 5), line(2, "B", 1), line(3, " ", 1)], LINES)
     revised = spark.createDataFrame([line(4, "A", 3, 7), line(5, "A", 9, body="{"), line(6, "A", 1)], LINES)
     documents = revisions.accepted_documents(exports, revised)
-    got = [(r.pais, r.revision, r.source, r.doc_line_id, r.changed) for r in revisions.history(documents).orderBy("pais", "revision").collect()]
+    got = [(r.pais, r.revision, r.source, r.doc_line_id, r.changed) for r in revisions.history(documents, Workspace(spark, scratch_dir, "viatico_test_history"), ranges).orderBy("pais", "revision").collect()]
     low = ["costo_bajo_comida"]
     assert got == [("A", 1, "cost_revisions", 6, []), ("A", 2, "cost_docs", 1, low), ("A", 3, "cost_docs", 9, []),
                    ("A", 4, "cost_revisions", 4, low), ("B", 1, "cost_docs", 2, [])]

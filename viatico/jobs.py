@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from viatico.operators.analytics import approx_distinct
 from viatico.operators.quality import empty_like, row_counts as count_rows
-from viatico.plans import (audits, costs, country_sheets, document_schema as schemas, extract as ex, integrate as integ,
-                           ledger, refresh, repeated_keys, reports, revisions, staging)
+from viatico.plans import (audits, corrections, costs, country_master as masters, country_sheets, document_schema as schemas,
+                           estimates, extract as ex, history, integrate as integ, ledger, refresh, repeated_keys, reports,
+                           revisions, segments, staging)
 from viatico.plans.schemas import (AGING_SCHEMA, EXTRACT_COSTS_SCHEMA, POPULATION_SCHEMA, REVISED_WAREHOUSE_TABLE,
                                    WAREHOUSE_SCHEMA, WAREHOUSE_TABLE)
 from viatico.session import Workspace
@@ -229,7 +230,44 @@ def warehouse_latest_revision(spark: SparkSession, source_dir: str, run_ts: date
 def cost_revision_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each country's accepted cost documents in order, with the daily costs that changed."""
     return revisions.history(revisions.accepted_documents(
-        landing.cost_lines(spark, source_dir), landing.cost_revisions(spark, source_dir)))
+        landing.cost_lines(spark, source_dir), landing.cost_revisions(spark, source_dir)),
+        Workspace.for_sources(spark, source_dir))
+
+
+def apply_price_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The newest burger price of each country, corrections included, published as a table."""
+    published = corrections.apply_corrections(landing.price_files(spark, source_dir), landing.price_resends(spark, source_dir),
+                                              Workspace.for_sources(spark, source_dir))
+    log.info("%s loaded with %d rows", published.table, published.rows)
+    return spark.read.parquet(published.path)
+
+
+def warehouse_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every state that each country's warehouse row went through, with the period it was valid in."""
+    return history.warehouse_history(
+        landing.cost_lines(spark, source_dir), landing.cost_revisions(spark, source_dir), landing.price_files(spark, source_dir),
+        landing.price_resends(spark, source_dir), ex.extract_aging(_checked_aging_rows(spark, source_dir)),
+        Workspace.for_sources(spark, source_dir))
+
+
+def country_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One record per country that any source names, spelling variants merged and gaps filled."""
+    ws = Workspace.for_sources(spark, source_dir)
+    population = stage_population_sheet(spark, source_dir)
+    return masters.country_master(
+        revisions.accepted_documents(landing.cost_lines(spark, source_dir), landing.cost_revisions(spark, source_dir)),
+        corrections.dated_prices(landing.price_files(spark, source_dir), landing.price_resends(spark, source_dir), ws),
+        ex.extract_aging(_checked_aging_rows(spark, source_dir)), population)
+
+
+def destination_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The spending level of each country of the warehouse, by its average daily costs."""
+    return segments.spending_levels(warehouse_latest_revision(spark, source_dir))
+
+
+def estimate_missing_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An estimate of each daily cost that the warehouse lacks."""
+    return estimates.missing_costs(warehouse_latest_revision(spark, source_dir))
 
 
 def load_ledger(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -75,13 +75,13 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return rejected.select("doc_line_id", "collection", "file_name", "reason")
 
 
-def staged_cost_lines(lines: DataFrame) -> DataFrame:
+def staged_cost_lines(lines: DataFrame, keep: list[str] = ()) -> DataFrame:
     """One pass over the lines producing both outcomes, for a single partitioned write.
 
     Accepted lines carry the flattened columns; rejected ones carry their reason and
-    NULL attributes.
+    NULL attributes.  ``keep`` names further columns of the lines.
     """
-    keep = ["doc_line_id", "collection", "file_name", "arrived_at"]
+    keep = ["doc_line_id", "collection", "file_name", "arrived_at", *keep]
     classified = classify_lines(lines, keep=keep)
     accepted = F.col("reason").isNull()
     return classified.select(

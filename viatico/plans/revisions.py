@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viatico.operators.sequences import carried, in_ranges, within
 from viatico.plans import costs
 from viatico.plans.schemas import COST_COLUMNS
+from viatico.session import Workspace
+from viatico.sinks.snapshots import new_run_id
 
 # Later arrivals count; at the same moment a revision counts over an export, then the larger id.
 ORDER = ["arrived_at", "revised", "doc_line_id"]
@@ -25,17 +28,21 @@ def newest(documents: DataFrame) -> DataFrame:
         "d.doc_line_id", *[F.col(f"d.{c}").alias(c) for c in fields])
 
 
-def history(documents: DataFrame) -> DataFrame:
+def history(documents: DataFrame, ws: Workspace, ranges: int | None = None) -> DataFrame:
     """Every document of each country in order, with the names of the costs that changed.
 
-    A country's documents are compared in one sorted partition, a row at a time.
+    The documents of a country with many of them are compared by several tasks.
     """
-    sequence = Window.partitionBy("pais").orderBy(*ORDER)
-    before = F.lag(F.struct(*COST_COLUMNS)).over(sequence)
+    stored = in_ranges(documents.select("pais", *ORDER, F.struct(*COST_COLUMNS).alias("costs")), "pais", ORDER, ws,
+                       "cost_sequence", new_run_id(), ranges)
+    known = carried(stored, "pais", {"documents": F.count("*"), "last": F.max_by("costs", F.struct(*ORDER))},
+                    {"earlier": F.sum("documents"), "last_earlier": F.last("last")})
+    sequence = within("pais", ORDER)
+    before = F.coalesce(F.lag("costs").over(sequence), "last_earlier")
     changed = F.filter(F.array(*[
-        F.when(before.isNotNull() & ~F.col(c).eqNullSafe(before[c]), F.lit(c)) for c in COST_COLUMNS]),
+        F.when(before.isNotNull() & ~F.col("costs")[c].eqNullSafe(before[c]), F.lit(c)) for c in COST_COLUMNS]),
         lambda name: name.isNotNull())
-    return documents.select(
-        "pais", F.row_number().over(sequence).cast("bigint").alias("revision"),
+    return known.select(
+        "pais", (F.row_number().over(sequence) + F.coalesce("earlier", F.lit(0))).cast("bigint").alias("revision"),
         F.when(F.col("revised"), "cost_revisions").otherwise("cost_docs").alias("source"),
         "doc_line_id", "arrived_at", changed.alias("changed"))
