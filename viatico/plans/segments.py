@@ -13,7 +13,7 @@ AVERAGES = [f"costo_promedio_{c}" for c in CATEGORIES]
 
 
 # Spread-out starts find groups that lie apart; of few points they may find too few groups, random ones don't.
-STARTS = [("k-means||", 1), ("k-means||", 2), ("random", 1), ("random", 2)]
+STARTS = [("k-means||", 1), ("k-means||", 2), ("random", 2)]
 
 
 def spending_levels(warehouse: DataFrame, k: int = 3) -> DataFrame:
@@ -33,7 +33,7 @@ def spending_levels(warehouse: DataFrame, k: int = 3) -> DataFrame:
     points = points.persist()
     try:
         models = [KMeans(k=k, featuresCol="point", weightCol="weight", predictionCol="found", initMode=mode, seed=seed,
-                         maxIter=100, tol=1e-3).fit(points) for mode, seed in STARTS]
+                         maxIter=100, tol=5e-3).fit(points) for mode, seed in STARTS]
     finally:
         points.unpersist()
     best = min(models, key=lambda m: (sum(size == 0 for size in m.summary.clusterSizes), m.summary.trainingCost))
