@@ -9,14 +9,14 @@ clean text are never looked at as the end of a window.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viatico.llm import arrays
+from viatico.llm import arrays, storage
 
 _SEGMENT = 512  # words that one search position walks through
 _TABLE = 1 << 18
@@ -103,15 +103,29 @@ class Matcher:
         return words.counts, spans, items
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[object, str | None]]]:
-    """The benchmark items in parts of about ``block_bytes`` of text."""
+def _search_in_parts(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int, search: Callable) -> DataFrame:
+    """Run ``search``, made from a part's matcher, over the documents for one part of the benchmark after another.
+
+    With several parts, the documents are written after each, so tasks hold the patterns of one part only.
+    """
+    for items, more in _blocks(benchmark, block_bytes):
+        shared = docs.sparkSession.sparkContext.broadcast(Matcher(items, window))
+        docs = docs.mapInArrow(search(shared), docs.schema)
+        if more:
+            docs = storage.materialize(docs, "benchmark_part")
+            shared.unpersist()
+    return docs
+
+
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[tuple[list[tuple[object, str | None]], bool]]:
+    """The benchmark items in parts of about ``block_bytes`` of text, and whether more follow."""
     total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = -(-total // block_bytes) or 1
     for i in range(n):
         part = benchmark.select("item_id", "text")
         if n > 1:
             part = part.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == i)
-        yield [(row[0], row[1]) for row in part.collect()]
+        yield [(row[0], row[1]) for row in part.collect()], i < n - 1
 
 
 SPANS = "array<struct<start:long,end:long>>"
@@ -126,13 +140,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, block
     ignored.  The result has doc_id, n_words, spans (runs of hit words, from 0, end
     exclusive) and items (distinct item ids as text, sorted).  Null texts have no words;
     items without words match nothing; repeated rows give a row each.  The benchmark is
-    read in parts of ``block_bytes``; each part searches all documents.
+    read in parts of ``block_bytes``, one after another; each searches all documents.
     """
     found = docs.select("doc_id", "text", F.lit(0).cast("long").alias("n_words"),
                         F.array().cast(SPANS).alias("spans"), F.array().cast("array<string>").alias("items"))
-    for items in _blocks(benchmark, block_bytes):
-        shared = docs.sparkSession.sparkContext.broadcast(Matcher(items, window))
-        found = found.mapInArrow(_searcher(shared), found.schema)
+    found = _search_in_parts(found, benchmark, window, block_bytes, _searcher)
     return found.select("doc_id", "n_words", "spans", F.array_sort("items").alias("items"))
 
 
@@ -162,13 +174,15 @@ def _union(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10,
                       block_bytes: int = 16 << 20) -> DataFrame:
-    """The documents, with all their columns, that hold no window of a benchmark item."""
-    for items in _blocks(benchmark, block_bytes):
-        shared = docs.sparkSession.sparkContext.broadcast(Matcher(items, window))
+    """The documents, with all their columns, that hold no window of a benchmark item.
+
+    Documents without text stay, and so does each of several equal rows.  An empty benchmark drops none.
+    """
+    return _search_in_parts(docs, benchmark, window, block_bytes, _dropper)
 
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for rows, texts in arrays.chunks(batches):
-                yield rows.filter(pa.array([not found for found in shared.value.search(texts)[2]], pa.bool_()))
 
-        docs = docs.mapInArrow(run, docs.schema)
-    return docs
+def _dropper(shared):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in arrays.chunks(batches):
+            yield rows.filter(pa.array([not found for found in shared.value.search(texts)[2]], pa.bool_()))
+    return run
