@@ -211,19 +211,26 @@ def identify(docs: DataFrame, model: Model, penalty: float = 12.0) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, RESULT)
 
 
-def drop_undetermined(docs: DataFrame, model: Model) -> DataFrame:
-    """The documents, with all their columns, whose text has a word of letters.
+def drop_undetermined(docs: DataFrame, model: Model, penalty: float = 12.0) -> DataFrame:
+    """The documents, with all their columns, whose text has a word of letters, each with its language.
 
-    A model that knows no language, as after learning from unlabelled texts, drops no others.
+    Where ``lang`` is null it becomes the language found; a given one stays.  A model that knows no
+    language, as after learning from unlabelled texts, drops the same documents and fills in none.
+    Null and empty texts go, repeated rows all stay, and an empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    place = docs.columns.index("lang") if "lang" in docs.columns else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in arrays.chunks(batches):
             if shared.value.languages:
-                worded = [x != UNDETERMINED for x in _identify(shared.value, texts, 12.0)[0]]
+                found = pa.array(_identify(shared.value, texts, penalty)[0], pa.string())
+                worded = pc.not_equal(found, UNDETERMINED)
+                if place is not None:
+                    given = rows.column(place)
+                    rows = rows.set_column(place, rows.schema.field(place), pc.coalesce(given, found.cast(given.type)))
             else:
-                worded = _words(texts).counts > 0
-            yield rows.filter(pa.array(worded, pa.bool_()))
+                worded = pa.array(_words(texts).counts > 0, pa.bool_())
+            yield rows.filter(worded)
 
     return docs.mapInArrow(run, docs.schema)
