@@ -15,7 +15,7 @@ from viatico.llm.tokens import tokenizer_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the documents whose language can be told; those without any word go."""
+    """Keep the documents whose language can be told and fill it in where it is missing; those without any word go."""
     return language.drop_undetermined(docs, language.learn(docs))
 
 
