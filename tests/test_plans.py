@@ -1,7 +1,7 @@
 """Plan shape: work stays in the JVM, scans are pruned, top-k avoids a global sort."""
 
 from viatico import jobs
-from viatico.plans import extract, integrate as integ, reports
+from viatico.plans import costs, extract, integrate as integ, reports
 from viatico.sources import landing
 
 
@@ -15,6 +15,11 @@ def test_cost_extract_has_no_python_and_parses_once(spark, small_dir):
     assert plan.count("parseJson") == 1
 
 
+def test_cost_lines_are_classified_without_describing_them(spark, small_dir):
+    plan = physical(costs.classify_lines(landing.cost_lines(spark, small_dir), keep=["doc_line_id"]))
+    assert "variant_get(doc#" in plan.lower() and "schemaofvariant(doc#" not in plan.lower()
+
+
 def test_scan_reads_only_needed_columns(spark, small_dir):
     df = jobs.late_arrivals(spark, small_dir)
     plan = physical(df)

@@ -20,6 +20,14 @@ def line(doc_id, pais, day, low=None, body=None):
     return doc_id, "asia", "f", 1, dt.datetime(2026, 1, day), body or json.dumps({"pais": pais, **costs})
 
 
+def counting(df, seen):
+    """The rows of ``df``; each time that a text is read, ``seen`` grows by one."""
+    def read(text):
+        seen.add(1)
+        return text
+    return df.withColumn("body", F.udf(read, "string").asNondeterministic()("body"))
+
+
 @pytest.mark.parametrize("ranges", [1, 7])
 def test_history_and_newest_document(spark, scratch_dir, ranges):
     exports = spark.createDataFrame([line(1, "A", 2, 5), line(9, "A", 3, 5), line(2, "B", 1), line(3, " ", 1)], LINES)
@@ -42,6 +50,16 @@ def test_revised_country_is_published_once(spark, scratch_dir):
     assert [(r.pais, r.costo_bajo_comida, r.precio_big_mac_usd) for r in rows] == [("A", 7.0, 3.0)]
 
 
+def test_price_files_are_parsed_once(spark, scratch_dir):
+    seen = spark.sparkContext.accumulator(0)
+    files = spark.createDataFrame([
+        (1, "p", '[{"_id": 1, "pais": "A"}, {"_id": 2}]'), (2, "q", '{"n": [], "m": [{"_id": 1}]}'), (3, "r", '{"n": 3, "m": [{"_id": 1}], "o": [5]}')],
+        "file_id bigint, file_name string, body string")
+    load = staging.load_price_collection(counting(files, seen), Workspace(spark, scratch_dir, "viatico_test_prices_once"))
+    assert (load.collection.rows, [tuple(r) for r in load.rejected.collect()]) == (2, [(3, 0)])
+    assert seen.value == 3
+
+
 def test_one_bad_document_does_not_lose_its_file(spark):
     files = spark.createDataFrame([
         (1, '[{"pais": "A"}, {"pais": "B", "pais": "C"}, null, "x", {"pais": "D"}]'), (2, '[{"pais": "A"}] <html>'),
