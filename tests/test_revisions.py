@@ -60,6 +60,17 @@ def test_price_files_are_parsed_once(spark, scratch_dir):
     assert seen.value == 3
 
 
+def test_cost_lines_are_parsed_once_for_the_newest_revision(spark, scratch_dir):
+    seen = spark.sparkContext.accumulator(0)
+    prices = spark.createDataFrame([(1, "p", '[{"pais": "A", "precio_big_mac_usd": 3}]')], "file_id bigint, file_name string, body string")
+    aging = spark.createDataFrame([("1", "A", None, None, None, None, "8.5")], AGING)
+    exports, revised = [spark.createDataFrame([line(i, "A", i, i), line(i + 1, "A", 9, body="[]")], LINES) for i in (1, 3)]
+    ws = Workspace(spark, scratch_dir, "viatico_test_lines_once")
+    published = refresh.latest_refresh(refresh.Sources(counting(exports, seen), prices, aging), counting(revised, seen), ws)
+    assert [r.costo_bajo_comida for r in spark.read.parquet(published.path).collect()] == [3.0]
+    assert seen.value == 4
+
+
 def test_one_bad_document_does_not_lose_its_file(spark):
     files = spark.createDataFrame([
         (1, '[{"pais": "A"}, {"pais": "B", "pais": "C"}, null, "x", {"pais": "D"}]'), (2, '[{"pais": "A"}] <html>'),

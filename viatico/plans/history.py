@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, functions as F
 
 from viatico.operators.sequences import RANGE, carried, in_ranges, within
-from viatico.plans import corrections, costs
+from viatico.plans import corrections, revisions
 from viatico.plans.schemas import COST_COLUMNS, INTEGRATED_COLUMNS, PRICE_KEY
 from viatico.session import Workspace
 from viatico.sinks.snapshots import new_run_id, write_snapshot
@@ -71,9 +71,7 @@ def warehouse_history(cost_lines: DataFrame, cost_revisions: DataFrame, price_fi
     repeated = write_snapshot(rates.where("rows > 1").select("pais", "rows"), ws, "repeated_aging_countries", run_id)
     log.info("countries left out for several ageing rows: %d, in %s", ws.spark.read.parquet(repeated).count(), repeated)
 
-    lines = costs.staged_cost_lines(cost_lines.withColumn("revised", F.lit(False)).unionByName(
-        cost_revisions.withColumn("revised", F.lit(True))), keep=["revised"])
-    lines = ws.spark.read.schema(lines.schema).parquet(write_snapshot(lines, ws, "dated_cost_lines", run_id))
+    lines = revisions.stored_lines(cost_lines, cost_revisions, ws, run_id)
     rejected = lines.where("outcome = 'rejected'").groupBy("reason").count().orderBy("reason").collect()
     log.info("rejected cost lines: %s", [tuple(r) for r in rejected])
     accepted = lines.where("outcome = 'accepted' and pais != ''")

@@ -9,7 +9,7 @@ from viatico.operators.sequences import carried, in_ranges, within
 from viatico.plans import costs
 from viatico.plans.schemas import COST_COLUMNS
 from viatico.session import Workspace
-from viatico.sinks.snapshots import new_run_id
+from viatico.sinks.snapshots import new_run_id, write_snapshot
 
 # Later arrivals count; at the same moment a revision counts over an export, then the larger id.
 ORDER = ["arrived_at", "revised", "doc_line_id"]
@@ -21,6 +21,13 @@ def accepted_documents(exports: DataFrame, revisions: DataFrame) -> DataFrame:
     return costs.cost_documents(lines, keep=ORDER).where("pais != ''")
 
 
+def stored_lines(exports: DataFrame, revisions: DataFrame, ws: Workspace, run_id: str) -> DataFrame:
+    """The lines of both tables, accepted or rejected, parsed once and stored."""
+    lines = costs.staged_cost_lines(exports.withColumn("revised", F.lit(False)).unionByName(
+        revisions.withColumn("revised", F.lit(True))), keep=["revised"])
+    return ws.spark.read.schema(lines.schema).parquet(write_snapshot(lines, ws, "dated_cost_lines", run_id))
+
+
 def newest(documents: DataFrame) -> DataFrame:
     """The last document of each country, whole; a grouped maximum, so no task holds a country."""
     fields = [c for c in documents.columns if c not in ORDER]
